@@ -98,19 +98,44 @@ def _norm(v, digits):
 
 def rows_of_spark(df, digits=6):
     cols = df.columns
-    return Counter(tuple(_norm(r[c], digits) for c in cols) for r in df.collect())
+    return [tuple(_norm(r[c], digits) for c in cols) for r in df.collect()]
 
 
 def rows_of_pandas(pdf, cols, digits=6):
-    return Counter(tuple(_norm(v, digits) for v in rec) for rec in pdf[list(cols)].itertuples(index=False, name=None))
+    return [tuple(_norm(v, digits) for v in rec) for rec in pdf[list(cols)].itertuples(index=False, name=None)]
 
 
-def assert_same_rows(spark_df, pdf, digits=6):
-    """The Spark result and the DuckDB result hold the same multiset of rows."""
+def _split(row):
+    """Exact part (everything but floats) and float part of a row."""
+    exact = tuple("<f>" if isinstance(v, float) else v for v in row)
+    floats = tuple(v for v in row if isinstance(v, float))
+    return exact, floats
+
+
+def _close(a, b, rel):
+    return all(math.isclose(x, y, rel_tol=rel, abs_tol=1e-9) for x, y in zip(a, b))
+
+
+def assert_same_rows(spark_df, pdf, rel=1e-9):
+    """The Spark and DuckDB results hold the same multiset of rows; doubles agree to ``rel``."""
     cols = spark_df.columns
     assert [c.lower() for c in cols] == [c.lower() for c in pdf.columns], (cols, list(pdf.columns))
     pdf.columns = cols
-    got, want = rows_of_spark(spark_df, digits), rows_of_pandas(pdf, cols, digits)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, f"missing={list(missing.items())[:5]} extra={list(extra.items())[:5]}"
+    got, want = rows_of_spark(spark_df, 12), rows_of_pandas(pdf, cols, 12)
+    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
+    groups: dict = {}
+    for row in want:
+        e, f = _split(row)
+        groups.setdefault(e, []).append(f)
+    unmatched = []
+    for row in got:
+        e, f = _split(row)
+        cands = groups.get(e, [])
+        for i, c in enumerate(cands):
+            if _close(f, c, rel):
+                cands.pop(i)
+                break
+        else:
+            unmatched.append(row)
+    left = [(e, f) for e, fs in groups.items() for f in fs]
+    assert not unmatched and not left, f"extra={unmatched[:5]} missing={left[:5]}"
