@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans import quality, reports, timeseries, warehouse
+from paddock.plans import quality, reports, stats, timeseries, warehouse
 from paddock.session import fresh_work_dir
 from paddock.sources.feeds import read_feed, read_feeds
 
@@ -208,3 +208,42 @@ def points_series_csv_export(spark: SparkSession, feeds_dir: str) -> DataFrame:
     path = fresh_work_dir(spark, "series-csv") + "/monthly_points"
     timeseries.write_series_csv(monthly_points_series(spark, feeds_dir), path)
     return timeseries.read_series_csv(spark, path)
+
+
+# ---------------------------------------------------------------- statistics
+
+
+def weather_pitstop_correlation(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return stats.weather_pitstop_correlation(_star(spark, feeds_dir))
+
+
+def design_matrix_encoding(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return stats.design_matrix_encoding(_star(spark, feeds_dir))
+
+
+def lasso_feature_selection(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return stats.lasso_feature_selection(_star(spark, feeds_dir))
+
+
+def vif_scores(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return stats.vif_scores(_star(spark, feeds_dir))
+
+
+def vif_prune(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return stats.vif_prune(_star(spark, feeds_dir))
+
+
+def ols_coefficients(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return stats.ols_coefficients(_star(spark, feeds_dir))
+
+
+def ols_diagnostics(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return stats.ols_diagnostics(_star(spark, feeds_dir))
+
+
+def single_factor_fits(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return stats.single_factor_fits(_star(spark, feeds_dir))
+
+
+def factor_analysis(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return stats.factor_analysis(_star(spark, feeds_dir))
