@@ -1,0 +1,321 @@
+"""Seasonal ARIMA for one short monthly series (NumPy only).
+
+Used inside ``applyInPandas``: Spark groups the long series table by key and
+each task fits the series of its keys. The method follows Hyndman and Khandakar
+(2008, Journal of Statistical Software 27(3)): seasonal differencing when the
+seasonal strength exceeds 0.64, regular differencing by repeated KPSS tests,
+then a stepwise search over (p, q, P, Q) and the constant that minimises AICc.
+Models are fitted by conditional sum of squares; non-stationary or
+non-invertible fits are rejected.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass, field
+
+import numpy as np
+
+KPSS_CRITICAL_5PCT = 0.463
+SEASONAL_STRENGTH_LIMIT = 0.64
+MAX_P, MAX_Q, MAX_SP, MAX_SQ, MAX_ORDER = 5, 5, 2, 2, 5
+
+
+@dataclass
+class ArimaFit:
+    order: tuple[int, int, int]
+    seasonal: tuple[int, int, int]
+    period: int
+    constant: bool
+    coef: dict[str, float] = field(default_factory=dict)
+    sigma2: float = float("nan")
+    aicc: float = float("inf")
+    n_used: int = 0
+    residuals: np.ndarray | None = None
+    w: np.ndarray | None = None
+
+
+def _poly(coefs, lag, sign):
+    out = np.zeros(lag * len(coefs) + 1)
+    out[0] = 1.0
+    for i, c in enumerate(coefs):
+        out[(i + 1) * lag] = sign * c
+    return out
+
+
+def _expand(p_coef, sp_coef, m, sign):
+    return np.polymul(_poly(p_coef, 1, sign), _poly(sp_coef, m, sign))
+
+
+def _residuals(w, ar_full, ma_full):
+    """CSS innovations: w_t = sum a_i w_{t-i} + e_t + sum b_j e_{t-j}.
+
+    The AR part is one vectorised pass; the MA recursion runs over the non-zero
+    lags only (a seasonal polynomial is sparse).
+    """
+    a = -ar_full[1:]
+    b = ma_full[1:]
+    pa = len(a)
+    n = len(w)
+    u = np.array(w[pa:], dtype=float)
+    for i in np.flatnonzero(a):
+        u -= a[i] * w[pa - 1 - i:n - 1 - i]
+    lags = [(int(j) + 1, float(b[j])) for j in np.flatnonzero(b)]
+    if not lags:
+        return u, pa
+    e = u.tolist()
+    for t in range(len(e)):
+        v = e[t]
+        for lag, coef in lags:
+            if t >= lag:
+                v -= coef * e[t - lag]
+        e[t] = v
+    return np.array(e), pa
+
+
+def _roots_ok(poly):
+    if len(poly) <= 1 or not np.any(poly[1:]):
+        return True
+    roots = np.roots(poly[::-1])
+    return bool(np.all(np.abs(roots) > 1.01))
+
+
+def _nelder_mead(f, x0, step=0.1, tol=1e-8, max_iter=2000):
+    k = len(x0)
+    if k == 0:
+        return x0, f(x0)
+    pts = [np.array(x0, float)]
+    for i in range(k):
+        x = np.array(x0, float)
+        x[i] += step
+        pts.append(x)
+    vals = [f(x) for x in pts]
+    for _ in range(max_iter):
+        order = np.argsort(vals)
+        pts = [pts[i] for i in order]
+        vals = [vals[i] for i in order]
+        if abs(vals[-1] - vals[0]) <= tol * (abs(vals[0]) + tol):
+            break
+        centroid = np.mean(pts[:-1], axis=0)
+        xr = centroid + (centroid - pts[-1])
+        fr = f(xr)
+        if fr < vals[0]:
+            xe = centroid + 2 * (centroid - pts[-1])
+            fe = f(xe)
+            pts[-1], vals[-1] = (xe, fe) if fe < fr else (xr, fr)
+        elif fr < vals[-2]:
+            pts[-1], vals[-1] = xr, fr
+        else:
+            xc = centroid + 0.5 * (pts[-1] - centroid)
+            fc = f(xc)
+            if fc < vals[-1]:
+                pts[-1], vals[-1] = xc, fc
+            else:
+                for i in range(1, len(pts)):
+                    pts[i] = pts[0] + 0.5 * (pts[i] - pts[0])
+                    vals[i] = f(pts[i])
+    i = int(np.argmin(vals))
+    return pts[i], vals[i]
+
+
+def difference(y, d, big_d, m):
+    """Seasonal then regular differencing, keeping every stage for inversion."""
+    stages = [np.asarray(y, float)]
+    z = stages[0]
+    for _ in range(big_d):
+        z = z[m:] - z[:-m]
+        stages.append(z)
+    for _ in range(d):
+        z = z[1:] - z[:-1]
+        stages.append(z)
+    return z, stages
+
+
+def fit(y, order, seasonal, m=12, constant=False) -> ArimaFit | None:
+    """CSS fit of one SARIMA model; None when the fit is unusable."""
+    p, d, q = order
+    sp, sd, sq = seasonal
+    w0, _ = difference(y, d, sd, m)
+    if len(w0) < p + m * sp + q + m * sq + 3:
+        return None
+    k = p + q + sp + sq + (1 if constant else 0)
+    mean0 = float(np.mean(w0)) if constant else 0.0
+
+    def unpack(x):
+        i = 0
+        phi = x[i:i + p]; i += p
+        theta = x[i:i + q]; i += q
+        sphi = x[i:i + sp]; i += sp
+        stheta = x[i:i + sq]; i += sq
+        mu = x[i] if constant else 0.0
+        return phi, theta, sphi, stheta, mu
+
+    scale = float(np.std(w0)) or 1.0
+
+    def sse(x):
+        phi, theta, sphi, stheta, mu = unpack(x)
+        # Roots of the product are those of its factors, so test the small ones.
+        if not (_roots_ok(_poly(phi, 1, -1.0)) and _roots_ok(_poly(sphi, 1, -1.0))
+                and _roots_ok(_poly(theta, 1, 1.0)) and _roots_ok(_poly(stheta, 1, 1.0))):
+            return 1e300
+        ar = _expand(phi, sphi, m, -1.0)
+        ma = _expand(theta, stheta, m, 1.0)
+        e, _ = _residuals((w0 - mu * scale) / scale, ar, ma)
+        return float(e @ e)
+
+    x0 = np.zeros(k)
+    if constant:
+        x0[-1] = mean0 / scale
+    x, val = _nelder_mead(sse, x0)
+    if not np.isfinite(val) or val >= 1e299:
+        return None
+    phi, theta, sphi, stheta, mu = unpack(x)
+    ar = _expand(phi, sphi, m, -1.0)
+    ma = _expand(theta, stheta, m, 1.0)
+    e, start = _residuals(w0 - mu * scale, ar, ma)
+    n_eff = len(e)
+    sigma2 = float(e @ e) / n_eff if n_eff else float("nan")
+    if not sigma2 > 0:
+        return None
+    loglik = -0.5 * n_eff * (math.log(2 * math.pi * sigma2) + 1.0)
+    npar = k + 1
+    if n_eff - npar - 1 <= 0:
+        return None
+    aic = -2 * loglik + 2 * npar
+    aicc = aic + 2 * npar * (npar + 1) / (n_eff - npar - 1)
+    coef = {}
+    for name, vals in (("ar", phi), ("ma", theta), ("sar", sphi), ("sma", stheta)):
+        for i, v in enumerate(vals):
+            coef[f"{name}{i + 1}"] = float(v)
+    if constant:
+        coef["drift" if d + sd == 1 else "mean"] = float(mu * scale)
+    return ArimaFit(order, seasonal, m, constant, coef, sigma2, aicc, n_eff, e, w0 - mu * scale)
+
+
+def kpss_stat(x):
+    """KPSS level-stationarity statistic with the short lag truncation."""
+    x = np.asarray(x, float)
+    n = len(x)
+    e = x - x.mean()
+    s = np.cumsum(e)
+    lags = int(math.trunc(4 * (n / 100.0) ** 0.25))
+    gamma0 = float(e @ e) / n
+    lr = gamma0
+    for l in range(1, lags + 1):
+        lr += 2 * (1 - l / (lags + 1.0)) * float(e[l:] @ e[:-l]) / n
+    if lr <= 0:
+        return 0.0
+    return float(s @ s) / (n * n * lr)
+
+
+def seasonal_strength(y, m=12):
+    """max(0, 1 - Var(remainder) / Var(seasonal + remainder)) of a classical decomposition."""
+    y = np.asarray(y, float)
+    n = len(y)
+    if n < 2 * m + 1:
+        return 0.0
+    w = np.r_[0.5, np.ones(m - 1), 0.5] / m
+    trend = np.convolve(y, w, mode="valid")
+    off = m // 2
+    detr = y[off:off + len(trend)] - trend
+    idx = (np.arange(len(detr)) + off) % m
+    season = np.array([detr[idx == i].mean() for i in range(m)])
+    season -= season.mean()
+    s = season[idx]
+    rem = detr - s
+    var_sr = np.var(s + rem)
+    if var_sr <= 0:
+        return 0.0
+    return max(0.0, 1.0 - np.var(rem) / var_sr)
+
+
+def auto_arima(y, m=12) -> ArimaFit:
+    """Stepwise automatic order selection; constant series fall back to a mean model."""
+    y = np.asarray(y, float)
+    if len(y) < 3 or np.allclose(y, y[0]):
+        return ArimaFit((0, 0, 0), (0, 0, 0), m, True, {"mean": float(y[0]) if len(y) else 0.0}, 0.0,
+                        float("nan"), len(y), np.zeros(len(y)), np.zeros(len(y)))
+    big_d = 1 if len(y) >= 2 * m and seasonal_strength(y, m) > SEASONAL_STRENGTH_LIMIT else 0
+    z, _ = difference(y, 0, big_d, m)
+    d = 0
+    while d < 2 and len(z) > 3 and not np.allclose(z, z[0]) and kpss_stat(z) > KPSS_CRITICAL_5PCT:
+        z = z[1:] - z[:-1]
+        d += 1
+    allow_c = d + big_d <= 1
+    seen: dict = {}
+
+    def try_model(p, q, sp, sq, c):
+        key = (p, q, sp, sq, c)
+        if key in seen:
+            return seen[key]
+        ok = (0 <= p <= MAX_P and 0 <= q <= MAX_Q and 0 <= sp <= MAX_SP and 0 <= sq <= MAX_SQ
+              and p + q + sp + sq <= MAX_ORDER and (allow_c or not c))
+        f = fit(y, (p, d, q), (sp, big_d, sq), m, c) if ok else None
+        seen[key] = f
+        return f
+
+    c0 = allow_c
+    starts = [(2, 2, 1, 1, c0), (0, 0, 0, 0, c0), (1, 0, 1, 0, c0), (0, 1, 0, 1, c0)]
+    if allow_c:
+        starts.append((0, 0, 0, 0, False))
+    best = None
+    for s in starts:
+        f = try_model(*s)
+        if f is not None and (best is None or f.aicc < best[1].aicc):
+            best = (s, f)
+    if best is None:
+        f = fit(y, (0, d, 0), (0, big_d, 0), m, False)
+        return f if f is not None else ArimaFit((0, d, 0), (0, big_d, 0), m, False)
+    improved = True
+    while improved and len(seen) < 94:
+        improved = False
+        p, q, sp, sq, c = best[0]
+        moves = [(p + dp, q + dq, sp + dsp, sq + dsq, c) for dp, dq, dsp, dsq in (
+            (-1, 0, 0, 0), (1, 0, 0, 0), (0, -1, 0, 0), (0, 1, 0, 0), (0, 0, -1, 0), (0, 0, 1, 0),
+            (0, 0, 0, -1), (0, 0, 0, 1), (-1, -1, 0, 0), (1, 1, 0, 0), (0, 0, -1, -1), (0, 0, 1, 1),
+        )] + [(p, q, sp, sq, not c)]
+        for mv in moves:
+            f = try_model(*mv)
+            if f is not None and f.aicc < best[1].aicc:
+                best = (mv, f)
+                improved = True
+                break
+    return best[1]
+
+
+def forecast(y, f: ArimaFit, h=12) -> np.ndarray:
+    """Point forecasts ``h`` steps ahead (future innovations zero), undifferenced."""
+    y = np.asarray(y, float)
+    m = f.period
+    p, d, q = f.order
+    sp, sd, sq = f.seasonal
+    if f.w is None or f.residuals is None:
+        return np.full(h, float(y[-1]) if len(y) else 0.0)
+    if f.order == (0, 0, 0) and f.seasonal == (0, 0, 0):
+        return np.full(h, f.coef.get("mean", float(np.mean(y))))
+    phi = [f.coef.get(f"ar{i + 1}", 0.0) for i in range(p)]
+    theta = [f.coef.get(f"ma{i + 1}", 0.0) for i in range(q)]
+    sphi = [f.coef.get(f"sar{i + 1}", 0.0) for i in range(sp)]
+    stheta = [f.coef.get(f"sma{i + 1}", 0.0) for i in range(sq)]
+    mu = f.coef.get("mean", f.coef.get("drift", 0.0))
+    a = -_expand(phi, sphi, m, -1.0)[1:]
+    b = _expand(theta, stheta, m, 1.0)[1:]
+    w = list(f.w)
+    e = list(np.r_[np.zeros(len(f.w) - len(f.residuals)), f.residuals])
+    for _ in range(h):
+        t = len(w)
+        v = sum(a[i] * w[t - 1 - i] for i in range(len(a)) if t - 1 - i >= 0)
+        v += sum(b[j] * e[t - 1 - j] for j in range(len(b)) if t - 1 - j >= 0)
+        w.append(v)
+        e.append(0.0)
+    fut = np.array(w[len(f.w):]) + mu
+    _, stages = difference(y, d, sd, m)
+    # Undo regular differences (last stage first), then seasonal ones.
+    for level in range(len(stages) - 2, -1, -1):
+        prev = stages[level]
+        lag = 1 if level >= sd else m
+        ext = list(prev)
+        for v in fut:
+            ext.append(ext[-lag] + v)
+        fut = np.array(ext[len(prev):])
+    return fut

@@ -1,0 +1,84 @@
+"""Per-key automatic seasonal ARIMA over the dense monthly series.
+
+The series table is grouped by key and every group -- one key's 228 monthly
+values, never more than the calendar -- is fitted by a grouped pandas function,
+so all teams are fitted in parallel and no series passes through the driver.
+"""
+
+from __future__ import annotations
+
+import json
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+
+from paddock.functions import arima
+from paddock.plans.timeseries import SERIES_END, VALUE, actual_vs_forecast, override_forecast, series_window
+
+FIT_SCHEMA = (
+    "{key} string, p int, d int, q int, sp int, sd int, sq int, period int, constant boolean, "
+    "coefficients string, sigma2 double, aicc double, n_used int"
+)
+FORECAST_SCHEMA = "{key} string, YearMonth string, step int, forecast double"
+
+
+def _months_after(end: str, h: int) -> list[str]:
+    y, m = int(end[:4]), int(end[5:7])
+    out = []
+    for i in range(1, h + 1):
+        mm = m - 1 + i
+        out.append(f"{y + mm // 12:04d}-{mm % 12 + 1:02d}")
+    return out
+
+
+def _fit_group(key: str, period: int):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("YearMonth")
+        f = arima.auto_arima(pdf[VALUE].to_numpy(dtype=float), period)
+        return pd.DataFrame([{
+            key: pdf[key].iloc[0], "p": f.order[0], "d": f.order[1], "q": f.order[2],
+            "sp": f.seasonal[0], "sd": f.seasonal[1], "sq": f.seasonal[2], "period": f.period,
+            "constant": bool(f.constant), "coefficients": json.dumps(f.coef, sort_keys=True),
+            "sigma2": float(f.sigma2), "aicc": float(f.aicc) if np.isfinite(f.aicc) else None,
+            "n_used": int(f.n_used),
+        }])
+
+    return run
+
+
+def _forecast_group(key: str, period: int, h: int, end: str):
+    months = _months_after(end, h)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("YearMonth")
+        y = pdf[VALUE].to_numpy(dtype=float)
+        f = arima.auto_arima(y, period)
+        fc = arima.forecast(y, f, h)
+        return pd.DataFrame({key: pdf[key].iloc[0], "YearMonth": months, "step": np.arange(1, h + 1, dtype="int32"),
+                             "forecast": fc.astype(float)})
+
+    return run
+
+
+def auto_arima_fit(series: DataFrame, key: str = "TeamName", period: int = 12) -> DataFrame:
+    """Selected orders, coefficients (JSON text), sigma^2 and AICc per key."""
+    return series.groupBy(key).applyInPandas(_fit_group(key, period), FIT_SCHEMA.format(key=key))
+
+
+def arima_forecast(series: DataFrame, key: str = "TeamName", h: int = 12, period: int = 12,
+                   end: str = SERIES_END) -> DataFrame:
+    """Mean forecasts for ``h`` months after ``end`` from each key's selected model."""
+    return series.groupBy(key).applyInPandas(_forecast_group(key, period, h, end), FORECAST_SCHEMA.format(key=key))
+
+
+def team_points_forecast(series: DataFrame, key: str = "TeamName", h: int = 12) -> DataFrame:
+    """The forecast job: ARIMA mean forecast with January and February set to zero."""
+    return override_forecast(arima_forecast(series, key, h))
+
+
+def actual_and_forecast(series: DataFrame, key: str = "TeamName", start: str = "2021-01",
+                        end: str = SERIES_END, h: int = 12) -> DataFrame:
+    """The last 36 actual months followed by the 12 (overridden) forecast months."""
+    return actual_vs_forecast(series_window(series, start, end), team_points_forecast(series, key, h), key)
+
