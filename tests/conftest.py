@@ -85,7 +85,8 @@ def _norm(v, digits):
     if hasattr(v, "to_pydatetime"):
         v = v.to_pydatetime()
     if hasattr(v, "isoformat") and not isinstance(v, str):
-        return v.isoformat(sep=" ") if hasattr(v, "hour") else v.isoformat()
+        # A DATE read back through pandas becomes a midnight timestamp; compare alike.
+        return v.isoformat(sep=" ") if hasattr(v, "hour") else v.isoformat() + " 00:00:00"
     try:
         import pandas as pd
 
