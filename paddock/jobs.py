@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paddock.plans import forecast, quality, reports, stats, timeseries, warehouse
 from paddock.session import fresh_work_dir
+from paddock.sources.warehouse import load_tables
 from paddock.sources.feeds import read_feed, read_feeds
 
 # The team followed by the single-team series jobs unless another is given: the
@@ -266,3 +267,16 @@ def team_points_forecast(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def actual_vs_forecast(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return forecast.actual_and_forecast(monthly_points_series(spark, feeds_dir))
+
+
+# ------------------------------------------------------------------ warehouse load
+
+
+def load_star(spark: SparkSession, feeds_dir: str, warehouse_dir: str) -> DataFrame:
+    """Build the six tables from the feeds and append them under ``warehouse_dir``."""
+    return load_tables(spark, _star(spark, feeds_dir), warehouse_dir)
+
+
+def star_schema_load(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The daily batch load into a warehouse folder of this run; rows loaded per table."""
+    return load_star(spark, feeds_dir, fresh_work_dir(spark, "warehouse"))

@@ -213,3 +213,18 @@ CONSTRUCTOR_NAME_MATCH_SQL = (
     "SELECT c.constructorId, c.name, CAST(coalesce(t.c, 0) AS BIGINT) AS team_ids FROM constructors c "
     "LEFT JOIN t ON c.name = t.team_name"
 )
+
+_BUILDS = (
+    ("fact_table", FACT_TABLE_SQL), ("driver_dim", DRIVER_DIM_SQL), ("venue_dim", VENUE_DIM_SQL),
+    ("team_dim", TEAM_DIM_SQL), ("season_dim", SEASON_DIM_SQL), ("race_event_dim", RACE_EVENT_DIM_SQL),
+)
+
+
+def _counts(col: str) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS {col} FROM ({sql})" for name, sql in _BUILDS
+    )
+
+
+STAR_SCHEMA_LOAD_SQL = _counts("rows_loaded")
+STAR_TABLE_ROWS_SQL = _counts("rows")

@@ -44,6 +44,7 @@ CASES = {
     "seasonal_naive_forecast": (jobs.seasonal_naive_forecast, TS.SEASONAL_NAIVE_FORECAST_SQL),
     "drift_forecast": (jobs.drift_forecast, TS.DRIFT_FORECAST_SQL),
     "points_series_csv_export": (jobs.points_series_csv_export, TS.MONTHLY_POINTS_SERIES_SQL),
+    "star_schema_load": (jobs.star_schema_load, WS.STAR_SCHEMA_LOAD_SQL),
 }
 
 
