@@ -166,7 +166,7 @@ def fit(y, order, seasonal, m=12, constant=False) -> ArimaFit | None:
     x0 = np.zeros(k)
     if constant:
         x0[-1] = mean0 / scale
-    x, val = _nelder_mead(sse, x0)
+    x, val = _nelder_mead(sse, x0, tol=1e-7, max_iter=300 * max(k, 1))
     if not np.isfinite(val) or val >= 1e299:
         return None
     phi, theta, sphi, stheta, mu = unpack(x)

@@ -116,6 +116,15 @@ def duplicate_delivery_audit(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return quality.duplicate_delivery_audit(read_feed(spark, feeds_dir, "results"))
 
 
+def team_name_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return quality.team_name_history(read_feed(spark, feeds_dir, "team_positions"))
+
+
+def weekend_coverage(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir, ("season_races", "races"))
+    return quality.weekend_coverage(f["season_races"], f["races"])
+
+
 # ------------------------------------------------------------------- reports
 
 

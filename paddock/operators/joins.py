@@ -37,7 +37,10 @@ def left_join_spread(
         any_null = any_null | F.col(k).isNull()
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
     salted_left = left.withColumn(_SALT, F.when(any_null, F.pmod(row_hash, F.lit(1_000_003)) + 1).otherwise(0))
-    salted_right = right.withColumn(_SALT + "_r", F.lit(0).cast("long"))
+    # pmod(h, 1) is 0 for every right row; it is written as an expression of the row
+    # (not a literal, nor x * 0, which the optimizer simplifies) so it stays a
+    # shuffle key instead of being folded into a join filter.
+    salted_right = right.withColumn(_SALT + "_r", F.pmod(F.xxhash64(*[F.col(k) for k in right_on]), F.lit(1)))
     cond: Column = salted_left[_SALT] == salted_right[_SALT + "_r"]
     for lk, rk in zip(left_on, right_on):
         cond = cond & (salted_left[lk] == salted_right[rk])

@@ -16,6 +16,7 @@ from paddock.functions.scalars import (
     format_duration,
     full_name,
     integer_text,
+    iso_date,
     naive_timestamp,
     parse_duration,
 )
@@ -176,3 +177,50 @@ def latest_results(results: DataFrame) -> DataFrame:
     cols = results.columns
     latest = F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct("delivered", "src_order")).alias("__v")
     return results.groupBy("resultId").agg(latest).select(*[F.col(f"__v.{c}").alias(c) for c in cols])
+
+
+def team_name_history(team_positions: DataFrame) -> DataFrame:
+    """Every name each event-feed team id carries: rows, first and last file position.
+
+    A team renamed under the same id, or a name with a trailing space, matches the
+    results feed's constructor only under one of its spellings; this lists them all.
+    """
+    return (
+        team_positions.groupBy("teamId", "team_name")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.min("src_order").alias("first_src_order"),
+            F.max("src_order").alias("last_src_order"),
+        )
+        .select("teamId", "team_name", F.col("rows").cast("long"), "first_src_order", "last_src_order")
+    )
+
+
+def weekend_coverage(season_races: DataFrame, races: DataFrame, pad_days: int = 1) -> DataFrame:
+    """Race weekends present in only one feed, per year: (feed, year, weekends).
+
+    ``event_only`` counts schedule rows whose padded window holds no results race;
+    ``results_only`` counts results races whose date lies in no padded window. The
+    covered days are a distinct set of calendar days, so the anti-join side is
+    bounded by the calendar.
+    """
+    matched = weekend_matches(season_races, races, pad_days)
+    event_only = matched.filter(F.col("candidates") == 0).select(
+        F.lit("event_only").alias("feed"),
+        F.coalesce(F.year("window_start"), F.year("window_end")).alias("year"),
+    )
+    first_day = F.when(F.col("window_start") == F.col("window_start").cast("date").cast("timestamp_ntz"),
+                       F.col("window_start").cast("date")).otherwise(F.date_add(F.col("window_start").cast("date"), 1))
+    covered = matched.select(
+        F.explode(F.when(first_day <= F.col("window_end").cast("date"),
+                         F.sequence(first_day, F.col("window_end").cast("date"), F.expr("interval 1 day")))).alias("day")
+    ).distinct()
+    dated = races.select(iso_date("date").alias("day"), "year")
+    results_only = dated.join(covered, "day", "left_anti").select(
+        F.lit("results_only").alias("feed"), F.col("year").cast("int").alias("year")
+    )
+    return (
+        event_only.unionByName(results_only)
+        .groupBy("feed", "year")
+        .agg(F.count(F.lit(1)).cast("long").alias("weekends"))
+    )

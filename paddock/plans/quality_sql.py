@@ -68,3 +68,19 @@ UNMATCHED_ENTRIES_SQL = (
     "AND b.driver_name = k.k_name) "
     "SELECT * FROM r WHERE reason IS NOT NULL"
 )
+
+TEAM_NAME_HISTORY_SQL = (
+    "SELECT teamId, team_name, CAST(count(*) AS BIGINT) AS rows, min(src_order) AS first_src_order, "
+    "max(src_order) AS last_src_order FROM team_positions GROUP BY 1, 2"
+)
+
+WEEKEND_COVERAGE_SQL = (
+    f"WITH {_MATCH_CTE}, "
+    "ev AS (SELECT 'event_only' AS feed, CAST(coalesce(year(ws), year(we)) AS INTEGER) AS year FROM matched "
+    "WHERE candidates = 0), "
+    "ro AS (SELECT 'results_only' AS feed, CAST(r.year AS INTEGER) AS year FROM races r WHERE NOT EXISTS ("
+    "SELECT 1 FROM sr WHERE CASE WHEN regexp_full_match(r.date, '^\\d{4}-\\d{2}-\\d{2}$') "
+    "THEN CAST(try_cast(r.date AS DATE) AS TIMESTAMP) END BETWEEN sr.ws AND sr.we)) "
+    "SELECT feed, year, CAST(count(*) AS BIGINT) AS weekends FROM (SELECT * FROM ev UNION ALL SELECT * FROM ro) "
+    "GROUP BY 1, 2"
+)

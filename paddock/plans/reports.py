@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators.ranking import rank_desc
 from paddock.plans.warehouse import Star, star_view
+from paddock.session import checkpoint_root
 
 TEAM_MEASURES = ("total_points", "avg_finish", "avg_grid", "avg_pitstops")
 DRIVER_MEASURES = TEAM_MEASURES + ("max_lap_speed", "avg_lap_speed", "speed_rank")
@@ -24,12 +25,7 @@ def selected_view(star: Star, fields: Sequence[str], team: str | None = None, se
     """Star view restricted to the selected team and season (None keeps all)."""
     need = list(dict.fromkeys(list(fields) + (["TeamName"] if team is not None else [])
                               + (["Description_y"] if season is not None else [])))
-    view = star_view(star, need)
-    if team is not None:
-        view = view.filter(F.col("TeamName") == F.lit(team))
-    if season is not None:
-        view = view.filter(F.col("Description_y") == F.lit(season))
-    return view
+    return _filter(star_view(star, need), team, season)
 
 
 def _team_aggs() -> list[Column]:
@@ -53,15 +49,58 @@ _DRIVER_FIELDS = ["DriverName", "Nationality_x", "IndividualPoints", "FinalPosit
                   "PitstopCount", "FastestLapSpeed"]
 
 
+def _filter(view: DataFrame, team: str | None = None, season: str | None = None) -> DataFrame:
+    """Keep the selected team and season; None keeps all (exact text comparison)."""
+    if team is not None:
+        view = view.filter(F.col("TeamName") == F.lit(team))
+    if season is not None:
+        view = view.filter(F.col("Description_y") == F.lit(season))
+    return view
+
+
+def points_by_year_of(view: DataFrame) -> DataFrame:
+    return view.groupBy("TeamName", F.year("EndDate").alias("Year")).agg(F.sum("IndividualPoints").alias("Points"))
+
+
+def team_kpi_of(view: DataFrame) -> DataFrame:
+    return view.groupBy("TeamName").agg(*_team_aggs())
+
+
+def driver_kpi_of(view: DataFrame) -> DataFrame:
+    agg = view.groupBy("DriverName", F.col("Nationality_x").alias("Nationality")).agg(*_driver_aggs())
+    return rank_desc(agg, "avg_lap_speed", alias="speed_rank")
+
+
+def points_per_month_of(view: DataFrame) -> DataFrame:
+    return view.groupBy("TeamName", F.month("ScheduledStart").alias("Month")).agg(
+        F.sum("IndividualPoints").alias("Points")
+    )
+
+
+def points_per_country_of(view: DataFrame) -> DataFrame:
+    return view.groupBy("Country", "TeamName").agg(F.sum("IndividualPoints").alias("Points"))
+
+
+def best_finish_of(view: DataFrame) -> DataFrame:
+    return (
+        view.filter(F.col("DriverName").isNotNull())
+        .groupBy("DriverName", F.month("ScheduledStart").alias("Month"))
+        .agg(F.min("FinalPosition").alias("BestFinish"))
+    )
+
+
+def lap_speed_of(view: DataFrame) -> DataFrame:
+    return view.groupBy("DriverName", "Country").agg(F.min("FastestLapSpeed").alias("MinLapSpeed"))
+
+
 def team_points_by_year(star: Star, team: str | None = None) -> DataFrame:
     """Points per team and calendar year of the season's end date; no season filter."""
-    view = selected_view(star, ["TeamName", "EndDate", "IndividualPoints"], team=team)
-    return view.groupBy("TeamName", F.year("EndDate").alias("Year")).agg(F.sum("IndividualPoints").alias("Points"))
+    return points_by_year_of(selected_view(star, ["TeamName", "EndDate", "IndividualPoints"], team=team))
 
 
 def team_kpi(star: Star, team: str | None = None, season: str | None = None) -> DataFrame:
     """Per team: total points, average finish, grid position and pit stops."""
-    return selected_view(star, _TEAM_FIELDS, team, season).groupBy("TeamName").agg(*_team_aggs())
+    return team_kpi_of(selected_view(star, _TEAM_FIELDS, team, season))
 
 
 def team_kpi_all_seasons(star: Star) -> DataFrame:
@@ -72,12 +111,7 @@ def team_kpi_all_seasons(star: Star) -> DataFrame:
 
 def driver_kpi(star: Star, team: str | None = None, season: str | None = None) -> DataFrame:
     """Per driver and nationality: team measures plus lap speeds, ranked by average speed."""
-    agg = (
-        selected_view(star, _DRIVER_FIELDS, team, season)
-        .groupBy("DriverName", F.col("Nationality_x").alias("Nationality"))
-        .agg(*_driver_aggs())
-    )
-    return rank_desc(agg, "avg_lap_speed", alias="speed_rank")
+    return driver_kpi_of(selected_view(star, _DRIVER_FIELDS, team, season))
 
 
 def driver_kpi_all_seasons(star: Star) -> DataFrame:
@@ -93,32 +127,22 @@ def driver_kpi_all_seasons(star: Star) -> DataFrame:
 
 def points_per_month_of_year(star: Star, team: str | None = None, season: str | None = None) -> DataFrame:
     """Points per team and month of year (1-12) of the race start; years fall together."""
-    view = selected_view(star, ["TeamName", "ScheduledStart", "IndividualPoints"], team, season)
-    return view.groupBy("TeamName", F.month("ScheduledStart").alias("Month")).agg(
-        F.sum("IndividualPoints").alias("Points")
-    )
+    return points_per_month_of(selected_view(star, ["TeamName", "ScheduledStart", "IndividualPoints"], team, season))
 
 
 def points_per_country(star: Star, team: str | None = None, season: str | None = None) -> DataFrame:
     """Points per venue country and team."""
-    view = selected_view(star, ["Country", "TeamName", "IndividualPoints"], team, season)
-    return view.groupBy("Country", "TeamName").agg(F.sum("IndividualPoints").alias("Points"))
+    return points_per_country_of(selected_view(star, ["Country", "TeamName", "IndividualPoints"], team, season))
 
 
 def monthly_best_finish(star: Star, team: str | None = None, season: str | None = None) -> DataFrame:
     """Lowest finishing position per named driver and month of year."""
-    view = selected_view(star, ["DriverName", "ScheduledStart", "FinalPosition"], team, season)
-    return (
-        view.filter(F.col("DriverName").isNotNull())
-        .groupBy("DriverName", F.month("ScheduledStart").alias("Month"))
-        .agg(F.min("FinalPosition").alias("BestFinish"))
-    )
+    return best_finish_of(selected_view(star, ["DriverName", "ScheduledStart", "FinalPosition"], team, season))
 
 
 def lap_speed_by_country(star: Star, team: str | None = None, season: str | None = None) -> DataFrame:
     """Minimum fastest-lap speed per driver and venue country (the sheet's own choice)."""
-    view = selected_view(star, ["DriverName", "Country", "FastestLapSpeed"], team, season)
-    return view.groupBy("DriverName", "Country").agg(F.min("FastestLapSpeed").alias("MinLapSpeed"))
+    return lap_speed_of(selected_view(star, ["DriverName", "Country", "FastestLapSpeed"], team, season))
 
 
 def selector_members(star: Star) -> DataFrame:
@@ -145,46 +169,93 @@ def measure_values_unpivot(star: Star, team: str | None = None, season: str | No
     return measure_values(team_kpi(star, team, season), ["TeamName"], TEAM_MEASURES)
 
 
+_TEAM_VIEW_FIELDS = ["TeamName", "Description_y", "EndDate", "ScheduledStart", "Country", "IndividualPoints",
+                     "FinalPosition", "GridPosition", "PitstopCount"]
+_DRIVER_VIEW_FIELDS = ["TeamName", "Description_y", "DriverName", "Nationality_x", "ScheduledStart", "Country",
+                       "IndividualPoints", "FinalPosition", "GridPosition", "PitstopCount", "FastestLapSpeed"]
+
+
+def _long(rows: DataFrame, report: str, owner: str, member, measures: Sequence[tuple[str, Column]]) -> DataFrame:
+    pairs = F.array(*[F.struct(F.lit(m).alias("measure"), v.cast("double").alias("value")) for m, v in measures])
+    return rows.select(
+        F.lit(report).alias("report"), F.col(owner).alias("__owner"), member.cast("string").alias("member"),
+        F.explode(pairs).alias("__m"),
+    ).select("report", "__owner", "member", "__m.measure", "__m.value")
+
+
 def dashboard_team_view(star: Star, team: str | None = None, season: str | None = None) -> DataFrame:
-    """One team-and-season selection driving the four team sheets, as one long table."""
-    by_year = team_points_by_year(star, team).select(
-        F.lit("team_points_by_year").alias("report"), F.col("TeamName").alias("team"),
-        F.col("Year").cast("string").alias("member"), F.lit("Points").alias("measure"),
-        F.col("Points").alias("value"),
-    )
-    kpi = measure_values(team_kpi(star, team, season), ["TeamName"], TEAM_MEASURES).select(
-        F.lit("team_kpi").alias("report"), F.col("TeamName").alias("team"), F.col("TeamName").alias("member"),
-        "measure", "value",
+    """One team-and-season selection driving the four team sheets, as one long table.
+
+    All four sheets are grouping sets of one aggregation over one star view, so the
+    fact is built and shuffled once. The by-year sheet ignores the season: it sums
+    every row of the team, the others only the selected season's rows.
+    """
+    base = _filter(star_view(star, _TEAM_VIEW_FIELDS), team).select(
+        "TeamName", F.year("EndDate").alias("Year"), F.month("ScheduledStart").alias("Month"), "Country",
+        "IndividualPoints", "FinalPosition", "GridPosition", "PitstopCount",
+        (F.col("Description_y") == F.lit(season) if season is not None else F.lit(True)).alias("__sel"),
     )
-    months = points_per_month_of_year(star, team, season).select(
-        F.lit("points_per_month_of_year").alias("report"), F.col("TeamName").alias("team"),
-        F.col("Month").cast("string").alias("member"), F.lit("Points").alias("measure"),
-        F.col("Points").alias("value"),
+    sel = F.col("__sel") == F.lit(True)
+    agg = base.groupingSets(
+        [["TeamName", "Year"], ["TeamName"], ["TeamName", "Month"], ["TeamName", "Country"]],
+        "TeamName", "Year", "Month", "Country",
+    ).agg(
+        F.grouping("Year").alias("__gy"), F.grouping("Month").alias("__gm"), F.grouping("Country").alias("__gc"),
+        F.sum("IndividualPoints").alias("all_points"),
+        F.count(F.when(sel, 1)).alias("__n"),
+        F.sum(F.when(sel, F.col("IndividualPoints"))).alias("total_points"),
+        F.avg(F.when(sel, F.col("FinalPosition"))).alias("avg_finish"),
+        F.avg(F.when(sel, F.col("GridPosition"))).alias("avg_grid"),
+        F.avg(F.when(sel, F.col("PitstopCount"))).alias("avg_pitstops"),
     )
-    countries = points_per_country(star, team, season).select(
-        F.lit("points_per_country").alias("report"), F.col("TeamName").alias("team"),
-        F.col("Country").alias("member"), F.lit("Points").alias("measure"), F.col("Points").alias("value"),
+    by_year = agg.filter(F.col("__gy") == 0)
+    chosen = agg.filter(F.col("__n") > 0)
+    months = chosen.filter(F.col("__gm") == 0)
+    countries = chosen.filter(F.col("__gc") == 0)
+    kpi = chosen.filter((F.col("__gy") == 1) & (F.col("__gm") == 1) & (F.col("__gc") == 1))
+    out = (
+        _long(by_year, "team_points_by_year", "TeamName", F.col("Year"), [("Points", F.col("all_points"))])
+        .unionByName(_long(kpi, "team_kpi", "TeamName", F.col("TeamName"),
+                           [(m, F.col(m)) for m in TEAM_MEASURES]))
+        .unionByName(_long(months, "points_per_month_of_year", "TeamName", F.col("Month"),
+                           [("Points", F.col("total_points"))]))
+        .unionByName(_long(countries, "points_per_country", "TeamName", F.col("Country"),
+                           [("Points", F.col("total_points"))]))
     )
-    return by_year.unionByName(kpi).unionByName(months).unionByName(countries)
+    return out.withColumnRenamed("__owner", "team").select("report", "team", "member", "measure", "value")
 
 
 def dashboard_driver_view(star: Star, team: str | None = None, season: str | None = None) -> DataFrame:
-    """One team-and-season selection driving the three driver sheets, as one long table."""
-    kpi = measure_values(driver_kpi(star, team, season), ["DriverName", "Nationality"], DRIVER_MEASURES).select(
-        F.lit("driver_kpi").alias("report"), F.col("DriverName").alias("driver"),
-        F.col("Nationality").alias("member"), "measure", "value",
+    """One team-and-season selection driving the three driver sheets, as one long table.
+
+    The three sheets are grouping sets of one aggregation; its (small) result is
+    checkpointed once, then ranked and unpivoted.
+    """
+    base = _filter(star_view(star, _DRIVER_VIEW_FIELDS), team, season).select(
+        "DriverName", F.col("Nationality_x").alias("Nationality"), F.month("ScheduledStart").alias("Month"),
+        "Country", "IndividualPoints", "FinalPosition", "GridPosition", "PitstopCount", "FastestLapSpeed",
     )
-    best = monthly_best_finish(star, team, season).select(
-        F.lit("monthly_best_finish").alias("report"), F.col("DriverName").alias("driver"),
-        F.col("Month").cast("string").alias("member"), F.lit("BestFinish").alias("measure"),
-        F.col("BestFinish").cast("double").alias("value"),
+    agg = base.groupingSets(
+        [["DriverName", "Nationality"], ["DriverName", "Month"], ["DriverName", "Country"]],
+        "DriverName", "Nationality", "Month", "Country",
+    ).agg(
+        F.grouping("Nationality").alias("__gn"), F.grouping("Month").alias("__gm"),
+        F.grouping("Country").alias("__gc"), *_driver_aggs(),
+        F.min("FinalPosition").alias("BestFinish"), F.min("FastestLapSpeed").alias("MinLapSpeed"),
     )
-    speed = lap_speed_by_country(star, team, season).select(
-        F.lit("lap_speed_by_country").alias("report"), F.col("DriverName").alias("driver"),
-        F.col("Country").alias("member"), F.lit("MinLapSpeed").alias("measure"),
-        F.col("MinLapSpeed").alias("value"),
+    checkpoint_root(agg.sparkSession)
+    agg = agg.checkpoint(eager=True)
+    kpi = rank_desc(agg.filter(F.col("__gn") == 0), "avg_lap_speed", alias="speed_rank", materialize=False)
+    best = agg.filter((F.col("__gm") == 0) & F.col("DriverName").isNotNull())
+    speed = agg.filter(F.col("__gc") == 0)
+    out = (
+        _long(kpi, "driver_kpi", "DriverName", F.col("Nationality"), [(m, F.col(m)) for m in DRIVER_MEASURES])
+        .unionByName(_long(best, "monthly_best_finish", "DriverName", F.col("Month"),
+                           [("BestFinish", F.col("BestFinish"))]))
+        .unionByName(_long(speed, "lap_speed_by_country", "DriverName", F.col("Country"),
+                           [("MinLapSpeed", F.col("MinLapSpeed"))]))
     )
-    return kpi.unionByName(best).unionByName(speed)
+    return out.withColumnRenamed("__owner", "driver").select("report", "driver", "member", "measure", "value")
 
 
 def distinct_drivers_per_team_approx(star: Star, rsd: float = 0.01) -> DataFrame:

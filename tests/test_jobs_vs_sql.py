@@ -45,6 +45,8 @@ CASES = {
     "drift_forecast": (jobs.drift_forecast, TS.DRIFT_FORECAST_SQL),
     "points_series_csv_export": (jobs.points_series_csv_export, TS.MONTHLY_POINTS_SERIES_SQL),
     "star_schema_load": (jobs.star_schema_load, WS.STAR_SCHEMA_LOAD_SQL),
+    "team_name_history": (jobs.team_name_history, QS.TEAM_NAME_HISTORY_SQL),
+    "weekend_coverage": (jobs.weekend_coverage, QS.WEEKEND_COVERAGE_SQL),
 }
 
 
