@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from paddock.functions.scalars import parse_year_month, year_month_text
 from paddock.operators.aggregates import monthly_sum
 from paddock.plans.warehouse import Star, star_flatten
+from paddock.sources.feeds import inline_rows
 
 SERIES_START = "2005-01"
 SERIES_END = "2023-12"
@@ -110,11 +111,11 @@ def series_year_patch(
     flat = star_flatten(star).filter(F.col("TeamName") == F.lit(team))
     sums = monthly_sum(flat.select("ScheduledStart", VALUE), [], "ScheduledStart", VALUE)
     spark = star["fact_table"].sparkSession
-    patch_df = spark.createDataFrame([(m, float(v)) for m, v in patch], f"YearMonth string, {VALUE} double").select(
+    patch_df = inline_rows(spark, [(m, float(v)) for m, v in patch], f"YearMonth string, {VALUE} double").select(
         parse_year_month("YearMonth").alias("month"), VALUE
     )
     rows = patch_series(sums, patch_df, drop_years).withColumn("TeamName", F.lit(team))
-    keys = spark.createDataFrame([(team,)], "TeamName string")
+    keys = inline_rows(spark, [(team,)], "TeamName string")
     dense = gap_fill(rows, keys, ["TeamName"], start, end)
     return dense.select("TeamName", year_month_text("month").alias("YearMonth"), VALUE)
 

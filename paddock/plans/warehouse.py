@@ -12,15 +12,15 @@ Shuffle plan of the fact, which is the only large table:
 2. the result joins the results side on (matched race, driver name); entries of
    practice and qualifying sessions have no race and are spread, not hashed to one
    reducer;
-3. the winner time per race is a partial aggregate over winner rows only, joined
-   back on the race.
+3. the winner time per race is a window over the race's rows, which reuses the
+   rows of step 2 instead of recomputing them for an aggregate joined back.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.scalars import (
@@ -36,6 +36,7 @@ from paddock.functions.scalars import (
 from paddock.operators.aggregates import dedup_first, mint_ids
 from paddock.operators.cleaning import drop_empty_rows
 from paddock.operators.joins import first_range_match, left_join_spread
+from paddock.sources.feeds import inline_rows
 
 Feeds = Mapping[str, DataFrame]
 Star = dict[str, DataFrame]
@@ -129,7 +130,8 @@ def team_dim(
     if not seeds:
         return feed
     spark = team_positions.sparkSession
-    seeded = spark.createDataFrame(
+    seeded = inline_rows(
+        spark,
         [(i, n, nat, cc) for i, (n, nat, cc) in enumerate(seeds)],
         "seed_order int, TeamName string, Nationality string, CountryCode string",
     )
@@ -267,13 +269,15 @@ def fact_table(feeds: Feeds, teams: DataFrame | None = None, races_only: bool =
     if races_only:
         rows = rows.filter(F.col("RaceId").isNotNull())
     rows = rows.withColumn("__own_ms", parse_duration(F.nullif(F.col("__r_time"), F.lit(MISSING_TOKEN))))
-    order = F.struct("__e_order", "__sr_order", "__r_order", "__v_order")
-    winners = (
-        rows.filter((F.col("FinalPosition") == 1) & F.col("__own_ms").isNotNull() & F.col("RaceId").isNotNull())
-        .groupBy(F.col("RaceId").alias("__w_race"))
-        .agg(F.min_by("__own_ms", order).alias("__win_ms"))
-    )
-    rows = left_join_spread(rows, winners, ["RaceId"], ["__w_race"])
+    # The winner's time of each race: of the race's position-1 rows with a time,
+    # the one first in (entry, weekend, results, venue) file order. One window over
+    # the race's rows -- a race holds a few dozen -- instead of an aggregate joined
+    # back, which would evaluate the whole reconciliation twice. Entries without a
+    # race form one group each, so they are spread and not sent to one task.
+    is_winner = (F.col("FinalPosition") == 1) & F.col("__own_ms").isNotNull() & F.col("RaceId").isNotNull()
+    first_winner = F.min(F.when(is_winner, F.struct("__e_order", "__sr_order", "__r_order", "__v_order", "__own_ms")))
+    race = Window.partitionBy(F.col("RaceId"), F.when(F.col("RaceId").isNull(), F.col("__e_order")))
+    rows = rows.withColumn("__win_ms", first_winner.over(race).getField("__own_ms"))
     total = (
         F.when(F.col("__own_ms").isNull() | F.col("__win_ms").isNull(), F.lit(None).cast("long"))
         .when(F.col("FinalPosition") == 1, F.col("__own_ms"))

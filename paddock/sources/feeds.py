@@ -15,6 +15,7 @@ so a stream or a batch read always yields the same columns and types.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _S, _L, _D = T.StringType(), T.LongType(), T.DoubleType()
@@ -90,6 +91,15 @@ def table_scan(spark: SparkSession, name_or_path: str) -> DataFrame:
     return spark.table(name_or_path)
 
 
-def inline_rows(spark: SparkSession, rows, schema) -> DataFrame:
-    """Turn a short list of literal records into a table."""
-    return spark.createDataFrame(list(rows), schema)
+def inline_rows(spark: SparkSession, rows, schema: str | T.StructType) -> DataFrame:
+    """Turn a short list of literal records into a table.
+
+    The records become one literal array expanded on executors, so the plan is a
+    local relation whose size the optimizer knows: joins against it can be
+    broadcast, where a table made from a driver-side RDD has no size estimate.
+    """
+    st = T.DataType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [
+        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(r, st.fields)]) for r in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*records).cast(T.ArrayType(st))))
