@@ -11,9 +11,10 @@ design holds one ``(rid, pos, value)`` row per non-zero cell. From it:
   column with many ones is combined on the map side);
 * the Gram matrix of a chosen set of columns is a self-join of the long rows of
   that set on ``rid`` (at most 31 x 31 products per row);
-* the Lasso is solved exactly on a screened active set: the strong rule picks the
-  candidates, coordinate descent runs on their Gram, and a distributed KKT check
-  over *all* columns adds any violator, until none is left.
+* the Lasso is solved exactly on a working set: it starts from the columns that
+  violate the optimality conditions at zero, coordinate descent runs on their
+  Gram, and a distributed KKT check over *all* columns adds any violator, until
+  none is left -- so the driver never holds a Gram wider than the working set.
 """
 
 from __future__ import annotations
@@ -269,7 +270,11 @@ def lasso_fit(design: Design, alpha: float = 0.3, label: str = LABEL) -> tuple[d
     lam_max = max((abs(v) for v in q_all.values()), default=0.0)
     if lam_max <= alpha:
         return {}, ybar
-    active = sorted(p for p, v in q_all.items() if abs(v) >= 2 * alpha - lam_max)
+    # Working set: the columns that violate the optimality conditions at b = 0.
+    # Every other column is checked against the residual after each fit (a
+    # distributed X'e over all design columns) and joins the set when it violates,
+    # so the solution is exact while the Gram matrix only spans the working set.
+    active = sorted(p for p, v in q_all.items() if abs(v) > alpha)
     coef: dict[int, float] = {}
     for _ in range(100):
         g = _gram(design, active)
