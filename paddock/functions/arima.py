@@ -44,7 +44,7 @@ def _poly(coefs, lag, sign):
 
 
 def _expand(p_coef, sp_coef, m, sign):
-    return np.polymul(_poly(p_coef, 1, sign), _poly(sp_coef, m, sign))
+    return np.convolve(_poly(p_coef, 1, sign), _poly(sp_coef, m, sign))
 
 
 def _residuals(w, ar_full, ma_full):
@@ -74,9 +74,14 @@ def _residuals(w, ar_full, ma_full):
 
 
 def _roots_ok(poly):
-    if len(poly) <= 1 or not np.any(poly[1:]):
+    """All roots of 1 + a_1 z + ... + a_k z^k lie outside the circle of radius 1.01."""
+    nz = np.flatnonzero(poly[1:])
+    if len(nz) == 0:
         return True
-    roots = np.roots(poly[::-1])
+    if nz[-1] == 0:
+        # Degree one: the single root is -1 / a_1.
+        return bool(abs(poly[1]) * 1.01 < 1.0)
+    roots = np.roots(poly[: nz[-1] + 2][::-1])
     return bool(np.all(np.abs(roots) > 1.01))
 
 

@@ -61,15 +61,32 @@ def _forecast_group(key: str, period: int, h: int, end: str):
     return run
 
 
+def _spread_keys(series: DataFrame, key: str) -> DataFrame:
+    """Hash the series over a fixed number of partitions before the grouped fits.
+
+    The series table is small in bytes but each key costs a model search, so the
+    shuffle must not be sized by bytes: adaptive execution would merge it into one
+    partition and fit every key in one task. A repartition with an explicit count
+    is kept as is, and the grouping below reuses its partitioning (no second
+    shuffle). The count is the cluster's task slots or the shuffle setting, the
+    larger, so keys spread over every core.
+    """
+    spark = series.sparkSession
+    slots = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return series.repartition(slots, key)
+
+
 def auto_arima_fit(series: DataFrame, key: str = "TeamName", period: int = 12) -> DataFrame:
     """Selected orders, coefficients (JSON text), sigma^2 and AICc per key."""
-    return series.groupBy(key).applyInPandas(_fit_group(key, period), FIT_SCHEMA.format(key=key))
+    return _spread_keys(series, key).groupBy(key).applyInPandas(_fit_group(key, period), FIT_SCHEMA.format(key=key))
 
 
 def arima_forecast(series: DataFrame, key: str = "TeamName", h: int = 12, period: int = 12,
                    end: str = SERIES_END) -> DataFrame:
     """Mean forecasts for ``h`` months after ``end`` from each key's selected model."""
-    return series.groupBy(key).applyInPandas(_forecast_group(key, period, h, end), FORECAST_SCHEMA.format(key=key))
+    return _spread_keys(series, key).groupBy(key).applyInPandas(
+        _forecast_group(key, period, h, end), FORECAST_SCHEMA.format(key=key)
+    )
 
 
 def team_points_forecast(series: DataFrame, key: str = "TeamName", h: int = 12) -> DataFrame:
