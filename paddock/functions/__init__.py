@@ -2,6 +2,7 @@
 
 from paddock.functions.scalars import (
     MISSING_TOKEN,
+    calendar_parts,
     composite_key,
     decimal_text,
     format_duration,
@@ -19,6 +20,7 @@ from paddock.functions.scalars import (
 
 __all__ = [
     "MISSING_TOKEN",
+    "calendar_parts",
     "composite_key",
     "decimal_text",
     "format_duration",

@@ -97,6 +97,12 @@ def month_start(c: Column | str) -> Column:
     return F.trunc(_col(c).cast("date"), "month")
 
 
+def calendar_parts(c: Column | str) -> tuple[Column, Column, Column]:
+    """(first day of the month, calendar year, month of year 1-12) of a date or timestamp."""
+    c = _col(c)
+    return month_start(c), F.year(c), F.month(c)
+
+
 def year_month_text(c: Column | str) -> Column:
     """``yyyy-MM`` text of a date or timestamp."""
     return F.date_format(_col(c), "yyyy-MM")

@@ -72,3 +72,21 @@ def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
         c = left[k].eqNullSafe(renamed[f"__j_{k}"])
         cond = c if cond is None else cond & c
     return left.join(renamed, cond, "left").drop(*[f"__j_{k}" for k in keys])
+
+
+def sort_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Ascending sort on ``cols``, NULL last; a range-partitioned (distributed) sort."""
+    return df.orderBy(*[F.col(c).asc_nulls_last() for c in cols])
+
+
+def sort_by_measure(df: DataFrame, dims: Sequence[str], measure: Column, alias: str = "position") -> DataFrame:
+    """Members of ``dims`` ordered by an aggregate, descending, with their position.
+
+    The aggregate orders the members without being shown as a report column; it is
+    kept as ``__measure`` only to rank by, then dropped. Positions are SQL ``RANK``
+    (ties share a position, NULL measures come last).
+    """
+    agg = df.groupBy(*dims).agg(measure.alias("__measure"))
+    ranked = rank_desc(agg, "__measure", alias=alias)
+    return ranked.drop("__measure").orderBy(F.col(alias).asc(), *[F.col(d).asc_nulls_last() for d in dims])
+

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.scalars import (
@@ -36,6 +36,7 @@ from paddock.functions.scalars import (
 from paddock.operators.aggregates import dedup_first, mint_ids
 from paddock.operators.cleaning import drop_empty_rows
 from paddock.operators.joins import first_range_match, left_join_spread
+from paddock.operators.windows import gap_to_absolute
 from paddock.sources.feeds import inline_rows
 
 Feeds = Mapping[str, DataFrame]
@@ -129,14 +130,26 @@ def team_dim(
     )
     if not seeds:
         return feed
-    spark = team_positions.sparkSession
     seeded = inline_rows(
-        spark,
+        team_positions.sparkSession,
         [(i, n, nat, cc) for i, (n, nat, cc) in enumerate(seeds)],
         "seed_order int, TeamName string, Nationality string, CountryCode string",
     )
-    minted = mint_ids(team_positions.select(F.col("teamId").alias("TeamId")), seeded, "TeamId", prefix, "seed_order")
-    return feed.unionByName(minted.select("TeamId", "TeamName", "Nationality", "CountryCode"))
+    return extend_dimension(feed, team_positions.select(F.col("teamId").alias("TeamId")), seeded, "TeamId",
+                            prefix, "seed_order")
+
+
+def extend_dimension(
+    dim: DataFrame, existing_ids: DataFrame, new_rows: DataFrame, key: str, prefix: str, order_by: str
+) -> DataFrame:
+    """Append ``new_rows`` to a deduplicated dimension under freshly minted ids.
+
+    The ids continue after the largest number found in ``existing_ids[key]`` (all
+    ids of the source, not only the kept ones), in ``order_by`` order. Whether a
+    new member's name is already present is not checked: it is appended anyway.
+    """
+    minted = mint_ids(existing_ids, new_rows, key, prefix, order_by)
+    return dim.unionByName(minted.select(*dim.columns))
 
 
 def season_dim(seasons: DataFrame) -> DataFrame:
@@ -269,20 +282,10 @@ def fact_table(feeds: Feeds, teams: DataFrame | None = None, races_only: bool =
     if races_only:
         rows = rows.filter(F.col("RaceId").isNotNull())
     rows = rows.withColumn("__own_ms", parse_duration(F.nullif(F.col("__r_time"), F.lit(MISSING_TOKEN))))
-    # The winner's time of each race: of the race's position-1 rows with a time,
-    # the one first in (entry, weekend, results, venue) file order. One window over
-    # the race's rows -- a race holds a few dozen -- instead of an aggregate joined
-    # back, which would evaluate the whole reconciliation twice. Entries without a
-    # race form one group each, so they are spread and not sent to one task.
-    is_winner = (F.col("FinalPosition") == 1) & F.col("__own_ms").isNotNull() & F.col("RaceId").isNotNull()
-    first_winner = F.min(F.when(is_winner, F.struct("__e_order", "__sr_order", "__r_order", "__v_order", "__own_ms")))
-    race = Window.partitionBy(F.col("RaceId"), F.when(F.col("RaceId").isNull(), F.col("__e_order")))
-    rows = rows.withColumn("__win_ms", first_winner.over(race).getField("__own_ms"))
-    total = (
-        F.when(F.col("__own_ms").isNull() | F.col("__win_ms").isNull(), F.lit(None).cast("long"))
-        .when(F.col("FinalPosition") == 1, F.col("__own_ms"))
-        .otherwise(F.col("__win_ms") + F.col("__own_ms"))
-    )
+    # The winner time of a race is that of its first position-1 row in (entry,
+    # weekend, results, venue) file order; the others add their gap to it.
+    rows = gap_to_absolute(rows, "RaceId", "FinalPosition", "__own_ms",
+                           ["__e_order", "__sr_order", "__r_order", "__v_order"], out="__total_ms")
 
     def clean(c: str) -> Column:
         return F.nullif(F.col(c), F.lit(MISSING_TOKEN))
@@ -302,7 +305,7 @@ def fact_table(feeds: Feeds, teams: DataFrame | None = None, races_only: bool =
         F.col("GridPosition").cast("long"),
         F.col("IndividualPoints").cast("double"),
         F.col("PitstopCount").cast("long"),
-        format_duration(total).alias("ActualTotalRaceTime"),
+        format_duration(F.col("__total_ms")).alias("ActualTotalRaceTime"),
         clean("Status").alias("Status"),
     )
 
