@@ -18,16 +18,23 @@ from paddock.sources.feeds import FEED_SCHEMAS
 from paddock.streaming.ingest import current_versions, latest_versions_stream
 
 
-def team_month_points(results: DataFrame, races: DataFrame, constructors: DataFrame) -> DataFrame:
-    """Points per constructor name and month of the race date (inner joins)."""
+def team_month_points(
+    results: DataFrame, races: DataFrame, constructors: DataFrame, only: DataFrame | None = None
+) -> DataFrame:
+    """Points per constructor name and month of the race date (inner joins).
+
+    ``only`` -- (name, month) cells -- restricts the result to those cells; the
+    restriction is a semi-join before the aggregation, so only the rows of those
+    cells are shuffled and summed.
+    """
     r = races.select(F.col("raceId").alias("__race"), F.trunc(iso_date("date"), "month").alias("month"))
     c = constructors.select(F.col("constructorId").alias("__cid"), "name")
-    return (
-        results.join(r, results["raceId"] == r["__race"], "inner")
-        .join(c, results["constructorId"] == c["__cid"], "inner")
-        .groupBy("name", "month")
-        .agg(F.sum("points").alias("points"))
+    rows = results.join(r, results["raceId"] == r["__race"], "inner").join(
+        c, results["constructorId"] == c["__cid"], "inner"
     )
+    if only is not None:
+        rows = rows.join(only, ["name", "month"], "left_semi")
+    return rows.groupBy("name", "month").agg(F.sum("points").alias("points"))
 
 
 def _cells(rows: DataFrame, races: DataFrame, constructors: DataFrame) -> DataFrame:
@@ -57,7 +64,7 @@ def team_month_points_stream(
         )
         touched = _cells(batch, races, constructors).unionByName(_cells(previous, races, constructors)).distinct()
         current = current_versions(spark, changes, schema)
-        fresh = team_month_points(current, races, constructors)
+        fresh = team_month_points(current, races, constructors, only=touched)
         updated = touched.join(fresh, ["name", "month"], "left").select(
             "name", "month", "points", F.col("points").isNull().alias("removed")
         )
