@@ -10,7 +10,7 @@ Where more than half of a document would go, it is not a page with boilerplate b
 of other documents; it is left whole, for a near-duplicate step to judge. Exact copies
 count as one text.
 
-Only hashes of lines are shuffled; texts are scanned again rather than moved.
+Only hashes of lines are kept and shuffled; texts are scanned again rather than moved.
 """
 
 from __future__ import annotations
@@ -38,6 +38,7 @@ def _lines(docs: DataFrame, text: str) -> DataFrame:
     rows = docs.select(*_text_key(text), F.posexplode(F.split(text, "\n")).alias("position", "line"))
     # From the start of a token only, so that very long tokens cost no more than their length.
     masked = F.regexp_replace(F.trim("line"), r"(?<!\S)[^\s0-9]*+[0-9]\S*", "<*>")
+    masked = F.when(F.col("line").rlike("[0-9]"), masked).otherwise(F.trim("line"))
     rows = rows.select("text_a", "text_b", "position", F.length("line").alias("size"), masked.alias("masked"))
     tokens = F.length("masked") - F.length(F.translate("masked", " ", "")) + 1
     return rows.filter("masked <> ''").select(
@@ -46,9 +47,11 @@ def _lines(docs: DataFrame, text: str) -> DataFrame:
     )
 
 
-def recurring_patterns(docs: DataFrame, text: str = "text", min_docs: int = 20) -> DataFrame:
-    """Hashes of the line patterns that recur in enough texts, alone or through their leaf's template."""
-    lines = _lines(docs, text)
+def recurring_patterns(docs: DataFrame, lines: DataFrame, text: str = "text", min_docs: int = 20) -> DataFrame:
+    """Hashes of the line patterns that recur in enough texts, alone or through their leaf's template.
+
+    ``lines`` has the documents' lines by their hashes.
+    """
     counts = lines.groupBy("leaf", "pattern", "text_a").agg(F.lit(1).alias("one"))
     counts = written(counts.groupBy("leaf", "pattern").agg(F.count("*").alias("docs")), "line-patterns")
     alone = counts.filter(F.col("docs") >= min_docs).select("pattern")
@@ -56,7 +59,7 @@ def recurring_patterns(docs: DataFrame, text: str = "text", min_docs: int = 20)
     leaves = counts.groupBy("leaf").agg(F.sum("docs").alias("leaf_docs"), F.count("*").alias("patterns"), F.min("docs").alias("least"))
     leaves = leaves.filter((F.col("leaf_docs") >= min_docs) & (F.col("patterns") > 1) & (F.col("least") < min_docs))
     leaves = small_side(written(leaves.select("leaf", "leaf_docs"), "line-leaves"))
-    varied = lines.join(leaves, "leaf").groupBy("leaf", "leaf_docs", "pattern").agg(F.first("masked").alias("masked"))
+    varied = _lines(docs, text).join(leaves, "leaf").groupBy("leaf", "leaf_docs", "pattern").agg(F.first("masked").alias("masked"))
     varied = written(varied.join(counts, ["leaf", "pattern"]).withColumn("tokens", F.split("masked", " ")), "line-varied")
     votes = varied.select("leaf", "leaf_docs", "docs", F.posexplode("tokens").alias("at", "token"))
     votes = votes.groupBy("leaf", "leaf_docs", "at", "token").agg(F.sum("docs").alias("n"))
@@ -81,8 +84,9 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", min_docs: int = 20
     Every row is returned. Null texts stay null; blank lines are never dropped. A column
     ``dropped_lines`` that ``docs`` already has is replaced.
     """
-    patterns = small_side(written(recurring_patterns(docs, text, min_docs), "line-recurring"))
-    found = _lines(docs, text).select("text_a", "text_b", "position", "size", "pattern").join(patterns, "pattern")
+    lines = written(_lines(docs, text).drop("masked"), "line-hashes")
+    patterns = small_side(written(recurring_patterns(docs, lines, text, min_docs), "line-recurring"))
+    found = lines.select("text_a", "text_b", "position", "size", "pattern").join(patterns, "pattern")
     # Copies of a text report the same positions; the set holds each once.
     found = found.select("text_a", "text_b", "position", "size").distinct()
     found = found.groupBy("text_a", "text_b").agg(F.collect_list("position").alias("positions"), F.sum("size").alias("dropped_size"))
