@@ -247,10 +247,11 @@ def document_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data of the whole documents table: counts and a digest of the usual forms, and all spans as text."""
     found = find_personal_data(spark.read.parquet(f"{tables_dir}/documents.parquet"))
     usual = F.filter("spans", lambda s: s["usual"])
+    number = lambda kind: F.size(F.filter(usual, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     line = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select(
         "doc_id",
-        *(F.size(F.filter(usual, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS),
+        *map(number, KINDS),
         F.sha2(line(usual), 256).alias("base_sha256"),
         line(F.col("spans")).alias("spans"),
     )
