@@ -107,8 +107,10 @@ class LicenceModel:
 
     def __init__(self, docs: DataFrame, text: str = "text", sample: int = SAMPLE):
         spark = docs.sparkSession
-        lines = docs.select(F.explode(F.split(text, "\n")).alias("line")).filter("trim(line) <> ''").select(F.substring("line", 1, 2000).alias("line"))
-        drawn = written(lines.distinct().orderBy(F.xxhash64("line"), "line").limit(2 * sample), "licence-sample")
+        lines = docs.select(F.explode(F.split(text, "\n")).alias("line")).filter("trim(line) <> ''")
+        lines = lines.select(F.xxhash64("line").alias("h"), "line")
+        least = written(lines.select("h").distinct().orderBy("h").limit(2 * sample), "licence-sample")
+        drawn = written(lines.join(F.broadcast(least), "h").dropDuplicates(["h"]).select("line"), "licence-sample")
         notices = [(family, line) for family, many in NOTICES.items() for line in many]
         known = spark.createDataFrame([*notices, *(("", line) for line in ORDINARY)], "family string, line string")
         known = known.select("family", _words(F.col("line")).alias("words"))
