@@ -39,8 +39,11 @@ def _lines(docs: DataFrame, text: str) -> DataFrame:
     # From the start of a token only, so that very long tokens cost no more than their length.
     masked = F.regexp_replace(F.trim("line"), r"(?<!\S)[^\s0-9]*+[0-9]\S*", "<*>")
     masked = F.when(F.col("line").rlike("[0-9]"), masked).otherwise(F.trim("line"))
-    rows = rows.select("text_a", "text_b", "position", F.length("line").alias("size"), masked.alias("masked"))
+    rows = rows.select("text_a", "text_b", "position", F.length("line").alias("size"), "line", masked.alias("masked"))
     tokens = F.length("masked") - F.length(F.translate("masked", " ", "")) + 1
+    # A line that is mostly numbers says nothing by its form and stands for itself.
+    fields = F.size(F.split("masked", "<\\*>")) - 1
+    rows = rows.withColumn("masked", F.when(2 * fields <= tokens, F.col("masked")).otherwise(F.trim("line"))).drop("line")
     return rows.filter("masked <> ''").select(
         "*", F.xxhash64("masked").alias("pattern"),
         F.xxhash64(tokens, F.substring_index("masked", " ", DEPTH)).alias("leaf"),
