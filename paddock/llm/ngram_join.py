@@ -4,11 +4,13 @@ Two texts are linked when their sets of distinct n-word shingles share at least
 ``percent`` per cent of their union. Rare shingles come first in a common order, so
 two linked texts must share one within their first few (the prefix). The job
 
-1. counts shingles over all texts in a table of fixed size, which sets the order;
+1. counts shingles over all texts in a table of hash buckets, which sets the order;
 2. gathers, per prefix shingle, the distinct texts that hold it, and keeps the pairs
    that sizes and positions allow;
-3. verifies each pair once on the whole sets, after a bound on the overlap by hash range;
-4. joins links to groups.
+3. leaves out pairs whose 512-bit sketches differ in more places than linked sets can (the
+   parity of a set's shingles per bit: sets differ by at least as many shingles);
+4. verifies each remaining pair once on the whole sets;
+5. joins links to groups.
 
 Inside a group only connectedness matters. So each text is first compared with one
 text per shingle, the one with the smallest fingerprint, and all other pairs are
@@ -31,32 +33,45 @@ from pyspark.sql import functions as F
 from paddock.llm.tables import connected_components, small_side, written
 from paddock.llm.words import mix, ngram_hashes, shingle_sets, span_hashes, text_blocks, word_spans
 
-#: Size of the table that counts shingles: their hashes' first bits.
-COUNT_BITS = 18
+#: The sketch of a set, 64 bits a column.
+BITS = [f"bits{i}" for i in range(8)]
+#: Columns in which the table of shingle counts is summed: each row holds so many buckets.
+_LANES = 16
 
 
-def _bucket(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+def _bucket(hashes: np.ndarray, size: int) -> np.ndarray:
+    """The first bits of the hashes; ``size`` is a power of two."""
+    return (hashes >> np.uint64(65 - int(size).bit_length())).astype(np.int64)
 
 
-def shingle_counts(docs: DataFrame, text: str, n: int) -> np.ndarray:
-    """How many shingles of all texts fall into each hash bucket; the table's size is fixed."""
+def shingle_counts(docs: DataFrame, text: str, n: int, total: int) -> np.ndarray:
+    """How many shingles of all texts fall into each hash bucket.
+
+    The table has a bucket for about 128 of the ``total`` shingles, so that a shingle
+    found in a few dozen texts stands out, and 16 million buckets at most.
+    """
+    size = 1 << min(max(int(total // 128).bit_length(), 10), 24)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << COUNT_BITS, np.int64)
+        table = np.zeros(size, np.int64)
         for batch in batches:
             for _, data, offsets in text_blocks(batch.column(0)):
                 starts, ends, _ = word_spans(data, offsets)
                 grams = ngram_hashes(span_hashes(data, starts, ends), n)
-                total += np.bincount(_bucket(grams), minlength=len(total))
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
-
-    rows = docs.select(text).mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-    table = rows.toArrow()
-    counts = np.zeros(1 << COUNT_BITS, np.int64)
-    counts[table["bucket"].to_numpy()] = table["n"].to_numpy()
-    return counts
+                table += np.bincount(_bucket(grams, size), minlength=size)
+        lanes = table.reshape(-1, _LANES)
+        used = np.flatnonzero(lanes.any(axis=1))
+        for k in range(0, len(used), 50_000):
+            part = used[k : k + 50_000]
+            yield pa.RecordBatch.from_arrays([pa.array(part), *(pa.array(lanes[part, i]) for i in range(_LANES))], names)
+
+    names = ["row", *(f"n{i}" for i in range(_LANES))]
+    rows = docs.select(text).mapInArrow(count, ", ".join(f"{c} long" for c in names))
+    sums = rows.groupBy("row").agg(*(F.sum(c).alias(c) for c in names[1:])).toArrow()
+    table = np.zeros((size // _LANES, _LANES), np.int32)
+    for i in range(_LANES):
+        table[sums["row"].to_numpy(), i] = np.minimum(sums[f"n{i}"].to_numpy(), 2**31 - 1)
+    return table.reshape(-1)
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -65,21 +80,29 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mix(np.array([total + np.uint64(len(shingles))]))[0].astype(np.int64))
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each of 512 bits, whether an odd number of shingles falls on it."""
+    odd = np.bincount((shingles & np.uint64(511)).astype(np.int64), minlength=512) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def document_sets(docs: DataFrame, id_col: str, text: str, n: int) -> DataFrame:
-    """Per document its id, number of shingles and set fingerprint (null without words)."""
+    """Per document its id, number of shingles, and its set's fingerprint (null without words) and sketch."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, sets = np.zeros(len(batch), np.int64), [None] * len(batch)
+            bits = np.zeros((len(batch), len(BITS)), np.int64)
             for row, shingles in shingle_sets(batch.column(1), n):
                 if len(shingles):
-                    sizes[row], sets[row] = len(shingles), _set_id(shingles)
+                    sizes[row], sets[row], bits[row] = len(shingles), _set_id(shingles), _sketch(shingles)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes), pa.array(sets, pa.int64())], ["doc_id", "n_shingles", "set_id"]
+                [batch.column(0), pa.array(sizes), pa.array(sets, pa.int64()), *(pa.array(b) for b in bits.T)],
+                ["doc_id", "n_shingles", "set_id", *BITS],
             )
 
     ids = docs.select(F.col(id_col).cast("long"), text)
-    return ids.mapInArrow(summarise, "doc_id long, n_shingles long, set_id long")
+    return ids.mapInArrow(summarise, ", ".join(f"{c} long" for c in ["doc_id", "n_shingles", "set_id", *BITS]))
 
 
 def _prefixes(docs: DataFrame, text: str, n: int, percent: int, counts) -> DataFrame:
@@ -99,7 +122,7 @@ def _prefixes(docs: DataFrame, text: str, n: int, percent: int, counts) -> DataF
                     continue
                 done.add(key)
                 length = size - -(-percent * size // 100) + 1
-                first = np.argsort(table[_bucket(shingles)], kind="stable")[:length]
+                first = np.argsort(table[_bucket(shingles, len(table))], kind="stable")[:length]
                 place = (np.arange(length, dtype=np.int64) << 32) + size
                 parts.append((shingles[first].view(np.int64), np.full(length, key), place))
                 held += length
@@ -112,31 +135,29 @@ def _prefixes(docs: DataFrame, text: str, n: int, percent: int, counts) -> DataF
     return docs.select(text).mapInArrow(emit, "shingle long, set_id long, place long")
 
 
-def _may_link(percent: int) -> F.Column:
+def _may_link(percent: int, there: str = "other_place") -> F.Column:
     """Whether two sets can still share enough after the positions of a shingle they have in common."""
     position, size = (lambda c: F.shiftright(c, 32)), (lambda c: F.col(c).bitwiseAND(0xFFFFFFFF))
-    left = F.least(size("place") - position("place"), size("other_place") - position("other_place"))
-    return (100 + percent) * left >= percent * (size("place") + size("other_place"))
+    left = F.least(size("place") - position("place"), size(there) - position(there))
+    return (100 + percent) * left >= percent * (size("place") + size(there))
 
 
-def _overlap_bound(a: np.ndarray, b: np.ndarray, edges: np.ndarray) -> int:
-    """At most so many values are common to two sorted arrays, by their counts per hash range."""
-    return int(np.minimum(np.diff(np.searchsorted(a, edges)), np.diff(np.searchsorted(b, edges))).sum())
+def _sketches_allow(percent: int) -> F.Column:
+    """Whether the sketches of two sets differ in no more bits than linked sets of their sizes can."""
+    differ = sum((F.bit_count(F.col(b).bitwiseXOR(F.col(f"other_{b}"))) for b in BITS), F.lit(0))
+    return (100 + percent) * differ <= (100 - percent) * (F.col("size") + F.col("other_size"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        edges = np.linspace(0, 2.0**64, 33)[:-1].astype(np.uint64)
         for batch in batches:
             keep = np.zeros(len(batch), bool)
             for i, (x, y) in enumerate(zip(batch.column(2), batch.column(3))):
                 x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                need = -(-percent * (len(x) + len(y)) // (100 + percent))
-                tail = min(int((x >= edges[-1]).sum()), int((y >= edges[-1]).sum()))
-                if _overlap_bound(x, y, edges) + tail >= need:
-                    keep[i] = len(np.intersect1d(x, y, assume_unique=True)) >= need
+                common = len(np.intersect1d(x, y, assume_unique=True))
+                keep[i] = (100 + percent) * common >= percent * (len(x) + len(y))
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     both = pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a").join(
@@ -176,9 +197,14 @@ def near_duplicate_groups(
     """
     spark = docs.sparkSession
     summary = written(document_sets(docs, id_col, text, n), "ngram-sets")
-    members = summary.filter("set_id is not null and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("least_id"))
+    members = summary.filter("set_id is not null and doc_id is not null").groupBy("set_id")
+    members = written(
+        members.agg(F.min("doc_id").alias("least_id"), F.max("n_shingles").alias("size"), *(F.max(b).alias(b) for b in BITS)),
+        "ngram-members",
+    )
 
-    counts = spark.sparkContext.broadcast(shingle_counts(docs, text, n))
+    total = summary.agg(F.sum("n_shingles")).first()[0] or 0
+    counts = spark.sparkContext.broadcast(shingle_counts(docs, text, n, total))
     has_id = docs.filter(F.col(id_col).isNotNull())
     prefixes = _prefixes(has_id, text, n, percent, counts)
     by_shingle = "over (partition by shingle)"
@@ -202,14 +228,19 @@ def near_duplicate_groups(
     placed = shared.join(group_of.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id")
     )
+    placed = placed.join(members.drop("least_id"), "set_id")
     lead = group_of.select(F.col("node").alias("other"), F.col("component").alias("lead"))
     apart = placed.join(lead, "other", "left").filter("component <> coalesce(lead, other)")
     rest = placed.select(
-        "shingle", F.col("set_id").alias("b"), F.col("place").alias("other_place"), F.col("component").alias("other_component")
+        "shingle", *(F.col(c).alias(f"other_{c}") for c in ["set_id", "component", "size", *BITS]), F.col("place").alias("there")
+    )
+    rest = (
+        apart.drop("other_place")
+        .join(rest, "shingle")
+        .filter("component <> other_component and other_set_id <> other")
+        .filter(_may_link(percent, "there") & _sketches_allow(percent))
+        .select(F.col("set_id").alias("a"), F.col("other_set_id").alias("b"))
     )
-    rest = apart.select("shingle", F.col("set_id").alias("a"), "place", "component", "other").join(
-        rest, "shingle"
-    ).filter("component <> other_component and b <> other").filter(_may_link(percent))
     rest = written(rest.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "ngram-pairs")
     if not rest.isEmpty():
         more = _links(docs, rest, members, id_col, text, n, percent)
@@ -228,6 +259,10 @@ def near_duplicate_groups(
 def _links(
     docs: DataFrame, pairs: DataFrame, members: DataFrame, id_col: str, text: str, n: int, percent: int
 ) -> DataFrame:
+    first = members.select(F.col("set_id").alias("a"), "size", *BITS)
+    second = members.select(F.col("set_id").alias("b"), *(F.col(c).alias(f"other_{c}") for c in ["size", *BITS]))
+    pairs = pairs.join(first, "a").join(second, "b").filter(_sketches_allow(percent)).select("a", "b")
+    pairs = written(pairs, "ngram-pairs")
     ends = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct()
     sets = written(_shingles_of(docs, ends, members, id_col, text, n), "ngram-shingles")
     return written(_verified(pairs, sets, percent), "ngram-links")
