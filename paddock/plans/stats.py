@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.functions import distributions as D
@@ -174,6 +174,13 @@ def design_matrix_encoding(star: Star) -> DataFrame:
     return build_design(star).columns
 
 
+def _features_at(design: Design, positions: Sequence[int]) -> list[Feature]:
+    """The design columns at the given positions, in their order."""
+    found = design.columns.filter(F.col("position").isin(list(positions))).collect()
+    by_position = {int(r["position"]): Feature(r["feature"], r["source"], r["level"], int(r["position"])) for r in found}
+    return [by_position[p] for p in positions]
+
+
 def _features(design: Design, names: Sequence[str] | None = None) -> list[Feature]:
     q = design.columns
     if names is not None:
@@ -188,46 +195,30 @@ def _features(design: Design, names: Sequence[str] | None = None) -> list[Featur
 # ---------------------------------------------------------------- distributed sums
 
 
-def _xtv(design: Design, v: DataFrame, col: str, positions: Sequence[int] | None = None) -> dict[int, float]:
-    """``X'v`` for every (or the given) design column, ``v`` a ``(rid, col)`` frame: {pos: sum}."""
-    cells = design.long if positions is None else design.long.filter(F.col("pos").isin(list(positions)))
-    out = cells.join(v, "rid").groupBy("pos").agg(F.sum(F.col("value") * F.col(col)).alias("s"))
-    return {int(r["pos"]): float(r["s"]) for r in out.collect()}
+def _moments(design: Design, feats: Sequence[Feature], label: str = LABEL) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Uncentred Gram matrix, column sums and products with the label of the given columns.
 
-
-def _gram(design: Design, positions: Sequence[int]) -> np.ndarray:
-    """Uncentred Gram matrix of the given design columns (self-join of their cells on rid)."""
-    k = len(positions)
+    All are sums over the rows in one pass (one more per 500 sums).
+    """
+    k, y = len(feats), F.col(label).cast("double")
+    x = [F.coalesce(f.expr(), F.lit(0.0)) for f in feats]
+    pairs = [(i, j) for i in range(k) for j in range(i, k)]
+    sums = [*(x[i] * x[j] for i, j in pairs), *x, *(v * y for v in x)]
+    found: list[float] = []
+    for at in range(0, len(sums), 500):
+        row = design.rows.agg(*[F.sum(e).alias(f"s{i}") for i, e in enumerate(sums[at : at + 500])]).first()
+        found += [float(v or 0.0) for v in row]
     g = np.zeros((k, k))
-    if k == 0:
-        return g
-    idx = {p: i for i, p in enumerate(positions)}
-    cells = design.long.filter(F.col("pos").isin(list(positions)))
-    a = cells.select("rid", F.col("pos").alias("pa"), F.col("value").alias("va"))
-    b = cells.select("rid", F.col("pos").alias("pb"), F.col("value").alias("vb"))
-    prods = a.join(b, "rid").filter(F.col("pa") <= F.col("pb")).groupBy("pa", "pb").agg(
-        F.sum(F.col("va") * F.col("vb")).alias("s")
-    )
-    for r in prods.collect():
-        i, j = idx[int(r["pa"])], idx[int(r["pb"])]
-        g[i, j] = g[j, i] = float(r["s"])
-    return g
+    for (i, j), v in zip(pairs, found):
+        g[i, j] = g[j, i] = v
+    return g, np.array(found[len(pairs) : len(pairs) + k]), np.array(found[len(pairs) + k :])
 
 
-def _fitted(design: Design, coef: dict[int, float], intercept: float, label: str = LABEL) -> DataFrame:
+def _fitted(design: Design, feats: Sequence[Feature], beta: Sequence[float], intercept: float, label: str = LABEL) -> DataFrame:
     """``(rid, y, e)``: label and residual ``y - intercept - x.b`` of every row."""
-    spark = design.rows.sparkSession
-    rows = design.rows.select("rid", F.col(label).cast("double").alias("y"))
-    if coef:
-        w = spark.createDataFrame([(int(p), float(b)) for p, b in coef.items()], "pos int, b double")
-        # The coefficient list is one row per selected column: bounded by the model.
-        part = design.long.join(F.broadcast(w), "pos").groupBy("rid").agg(
-            F.sum(F.col("value") * F.col("b")).alias("xb")
-        )
-        rows = rows.join(part, "rid", "left")
-    else:
-        rows = rows.withColumn("xb", F.lit(0.0))
-    return rows.select("rid", "y", (F.col("y") - F.lit(intercept) - F.coalesce("xb", F.lit(0.0))).alias("e"))
+    y = F.col(label).cast("double")
+    fit = sum((f.expr() * F.lit(float(b)) for f, b in zip(feats, beta)), F.lit(float(intercept)))
+    return design.rows.select("rid", y.alias("y"), (y - fit).alias("e"))
 
 
 # ----------------------------------------------------------------------- lasso
@@ -253,8 +244,8 @@ def _lasso_cd(gc: np.ndarray, qc: np.ndarray, lam: float, b0: np.ndarray | None
                 b[j] = new
                 delta = max(delta, abs(d) * math.sqrt(diag[j]))
         if delta < tol:
-            break
-    return b
+            return b
+    raise RuntimeError(f"coordinate descent did not converge in {max_sweeps} sweeps")
 
 
 def lasso_fit(design: Design, alpha: float = 0.3, label: str = LABEL) -> tuple[dict[int, float], float]:
@@ -262,35 +253,36 @@ def lasso_fit(design: Design, alpha: float = 0.3, label: str = LABEL) -> tuple[d
 
     Returns ({position: coefficient} of the non-zero coefficients, intercept).
     """
+    if not design.n:
+        return {}, 0.0
     n, ybar = design.n, design.y_sum / design.n
-    ones = {int(r["position"]): r for r in design.columns.collect()}
-    col_sum = _xtv(design, design.rows.select("rid", F.lit(1.0).alias("one")), "one")
-    xy = _xtv(design, design.rows.select("rid", F.col(label).cast("double").alias("y")), "y")
-    q_all = {p: (xy.get(p, 0.0) - col_sum.get(p, 0.0) * ybar) / n for p in ones}
-    lam_max = max((abs(v) for v in q_all.values()), default=0.0)
-    if lam_max <= alpha:
-        return {}, ybar
-    # Working set: the columns that violate the optimality conditions at b = 0.
-    # Every other column is checked against the residual after each fit (a
-    # distributed X'e over all design columns) and joins the set when it violates,
-    # so the solution is exact while the Gram matrix only spans the working set.
-    active = sorted(p for p, v in q_all.items() if abs(v) > alpha)
+
+    def violators(e: DataFrame, known: Sequence[int]) -> list[int]:
+        # Only the columns that break the optimality conditions reach the driver.
+        sums = design.long.join(e, "rid").groupBy("pos").agg(F.sum(F.col("value") * F.col("e")).alias("s"))
+        broken = sums.filter((F.abs("s") > n * alpha * (1 + 1e-9)) & ~F.col("pos").isin(list(known)))
+        return [int(r["pos"]) for r in broken.select("pos").collect()]
+
+    # Working set: the columns that violate the conditions at b = 0. After each fit every
+    # other column is checked against the residual and joins when it violates them, so the
+    # solution is exact while the Gram matrix only spans the working set.
+    centred = design.rows.select("rid", (F.col(label).cast("double") - F.lit(ybar)).alias("e"))
+    active = sorted(violators(centred, []))
     coef: dict[int, float] = {}
+    intercept = ybar
     for _ in range(100):
-        g = _gram(design, active)
-        s = np.array([col_sum.get(p, 0.0) for p in active])
-        gc = (g - np.outer(s, s) / n) / n
-        qc = np.array([q_all[p] for p in active])
+        if not active:
+            return coef, intercept
+        feats = _features_at(design, active)
+        g, s, xy = _moments(design, feats, label)
         b0 = np.array([coef.get(p, 0.0) for p in active])
-        b = _lasso_cd(gc, qc, alpha, b0)
+        b = _lasso_cd((g - np.outer(s, s) / n) / n, (xy - s * ybar) / n, alpha, b0)
         coef = {p: float(v) for p, v in zip(active, b) if v != 0.0}
-        intercept = ybar - sum(col_sum.get(p, 0.0) / n * v for p, v in coef.items())
-        resid = _fitted(design, coef, intercept, label).select("rid", "e")
-        corr = _xtv(design, resid, "e")
-        violators = [p for p in ones if p not in set(active) and abs(corr.get(p, 0.0)) / n > alpha * (1 + 1e-9)]
-        if not violators:
+        intercept = ybar - float(s @ b) / n
+        more = violators(_fitted(design, feats, b, intercept, label).select("rid", "e"), active)
+        if not more:
             return coef, intercept
-        active = sorted(set(active) | set(violators))
+        active = sorted({*active, *more})
     raise RuntimeError("Lasso active set did not settle")
 
 
@@ -310,19 +302,14 @@ def lasso_feature_selection(star: Star, alpha: float = 0.3) -> DataFrame:
 
 
 def numeric_design(star: Star, features: Sequence[str] = NUMERIC_FEATURES, label: str = LABEL) -> Design:
-    """A long design of numeric columns only (no encoding pass needed)."""
+    """A design of numeric columns only: no encoding pass, no long form."""
     rows = _checkpoint(complete_rows(star).withColumn("rid", F.monotonically_increasing_id()))
     spark = rows.sparkSession
     cols = spark.createDataFrame([(c, c, None, None, i + 1) for i, c in enumerate(features)],
                                  "feature string, source string, level string, ones long, position int")
-    long = rows.select(
-        "rid",
-        F.explode(F.array(*[F.struct(F.lit(i + 1).alias("pos"), F.col(c).cast("double").alias("value"))
-                            for i, c in enumerate(features)])).alias("c"),
-    ).select("rid", "c.pos", "c.value").filter(F.col("value") != 0)
     tot = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(label).cast("double")).alias("s"),
                    F.sum(F.col(label).cast("double") ** 2).alias("q")).first()
-    return Design(rows, long, cols, int(tot["n"]), float(tot["s"] or 0.0), float(tot["q"] or 0.0))
+    return Design(rows, None, cols, int(tot["n"]), float(tot["s"] or 0.0), float(tot["q"] or 0.0))
 
 
 def _vif_from_gram(g: np.ndarray) -> list[float | None]:
@@ -346,7 +333,7 @@ def _vif_from_gram(g: np.ndarray) -> list[float | None]:
 
 def vif_table(design: Design, feats: Sequence[Feature]) -> list[tuple[str, float | None]]:
     """Uncentred VIF of each feature among the given ones (no constant)."""
-    g = _gram(design, [f.pos for f in feats])
+    g, _, _ = _moments(design, feats)
     return list(zip([f.name for f in feats], _vif_from_gram(g)))
 
 
@@ -383,21 +370,16 @@ class OlsFit:
 def ols_fit(design: Design, feats: Sequence[Feature], label: str = LABEL) -> OlsFit:
     """Least squares with an intercept (last term); minimum-norm when rank deficient."""
     k = len(feats)
-    positions = [f.pos for f in feats]
-    g = _gram(design, positions)
-    col_sum = _xtv(design, design.rows.select("rid", F.lit(1.0).alias("one")), "one", positions) if k else {}
-    xy = _xtv(design, design.rows.select("rid", F.col(label).cast("double").alias("y")), "y", positions) if k else {}
-    s = np.array([col_sum.get(p, 0.0) for p in positions])
+    g, s, xy = _moments(design, feats, label)
     full = np.zeros((k + 1, k + 1))
     full[:k, :k], full[:k, k], full[k, :k], full[k, k] = g, s, s, design.n
-    rhs = np.array([xy.get(p, 0.0) for p in positions] + [design.y_sum])
+    rhs = np.append(xy, design.y_sum)
     eig = np.linalg.eigvalsh(full)
     tol = eig.max() * (k + 1) * np.finfo(float).eps
     rank = int((eig > tol).sum())
     inv = np.linalg.pinv(full, rcond=1e-12, hermitian=True)
     beta = inv @ rhs
-    coef = {p: float(b) for p, b in zip(positions, beta[:k]) if b != 0.0}
-    resid = _fitted(design, coef, float(beta[k]), label)
+    resid = _fitted(design, feats, beta[:k], float(beta[k]), label)
     rss = float(resid.agg(F.sum(F.col("e") ** 2)).first()[0] or 0.0)
     tss = design.y_sq - design.y_sum ** 2 / design.n
     return OlsFit([f.name for f in feats] + ["const"], beta, inv, rank, design.n, rss, tss, resid, eig)
@@ -553,8 +535,7 @@ def factor_analysis(star: Star, alpha: float = 0.3, threshold: float = 7.0) -> D
     design = build_design(star)
     coef, _ = lasso_fit(design, alpha)
     spark = design.rows.sparkSession
-    by_pos = {int(r["position"]): r for r in design.columns.collect()}
-    selected = [Feature(by_pos[p]["feature"], by_pos[p]["source"], by_pos[p]["level"], p) for p in sorted(coef)]
+    selected = _features_at(design, sorted(coef))
     keep = vif_prune_table(vif_table(design, selected), threshold)
     remaining = [f for f, (_, _, k) in zip(selected, keep) if k]
     fit = ols_fit(design, remaining)
