@@ -51,17 +51,18 @@ def rank_desc(
         F.sum("__n").over(whole).alias("__group_n"),
     )
     group_n = offsets.groupBy(*by).agg(F.max("__group_n").alias("__null_rank_base"))
+    # Rows without a value share one rank and take no part in the window: they would meet
+    # in one partition, however many they are.
     inner = Window.partitionBy(*by, "__bucket").orderBy(F.col(value).desc())
-    ranked = _join_null_safe(tagged, offsets.drop("__group_n"), [*by, "__bucket"])
-    ranked = ranked.withColumn("__inner", F.when(F.col(value).isNotNull(), F.rank().over(inner)))
+    valued = _join_null_safe(tagged.filter(F.col(value).isNotNull()), offsets.drop("__group_n"), [*by, "__bucket"])
+    valued = valued.withColumn(alias, (F.col("__offset") + F.rank().over(inner)).cast("int")).drop("__offset")
+    rest = tagged.filter(F.col(value).isNull())
     if by:
-        ranked = _join_null_safe(ranked, group_n, by)
+        rest = _join_null_safe(rest, group_n, by)
     else:
-        ranked = ranked.withColumn("__null_rank_base", group_n.select("__null_rank_base").scalar())
-    rank = F.when(
-        F.col(value).isNotNull(), F.col("__offset") + F.col("__inner")
-    ).otherwise(F.coalesce(F.col("__null_rank_base"), F.lit(0)) + 1)
-    return ranked.withColumn(alias, rank.cast("int")).drop("__bucket", "__offset", "__inner", "__null_rank_base")
+        rest = rest.withColumn("__null_rank_base", group_n.select("__null_rank_base").scalar())
+    rest = rest.withColumn(alias, (F.coalesce("__null_rank_base", F.lit(0)) + 1).cast("int")).drop("__null_rank_base")
+    return valued.unionByName(rest).drop("__bucket")
 
 
 def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
