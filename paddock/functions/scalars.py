@@ -19,7 +19,7 @@ _WALL_CLOCK = (
     r"(?:[T ](\d{2}:\d{2}:\d{2}(?:\.\d+)?)(?:Z|[+-]\d{2}:\d{2})?)?$"
 )
 _ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
-_INTEGER = r"^\s*[+-]?\d+\s*$"
+_INTEGER = r"^[+-]?[0-9]+\z"
 _DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans import forecast, quality, reports, stats, timeseries, warehouse
+from paddock.plans import quality, reports, stats, timeseries, warehouse
 from paddock.session import fresh_work_dir
 from paddock.sources.warehouse import load_tables
 from paddock.sources.feeds import read_feed, read_feeds
@@ -262,20 +262,8 @@ def factor_analysis(spark: SparkSession, feeds_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ forecasts
 
 
-def auto_arima_fit(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return forecast.auto_arima_fit(monthly_points_series(spark, feeds_dir))
-
-
-def arima_forecast(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return forecast.arima_forecast(monthly_points_series(spark, feeds_dir))
-
-
-def team_points_forecast(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return forecast.team_points_forecast(monthly_points_series(spark, feeds_dir))
-
-
 def actual_vs_forecast(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return forecast.actual_and_forecast(monthly_points_series(spark, feeds_dir))
+    return timeseries.actual_and_forecast(monthly_points_series(spark, feeds_dir))
 
 
 # ------------------------------------------------------------------ warehouse load

@@ -14,6 +14,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.sources.warehouse import csv_scan, csv_sink
 from paddock.functions.scalars import parse_year_month, year_month_text
 from paddock.operators.aggregates import monthly_sum
 from paddock.plans.warehouse import Star, star_flatten
@@ -174,10 +175,14 @@ def actual_vs_forecast(actual: DataFrame, forecast: DataFrame, key: str = "TeamN
 
 def write_series_csv(series: DataFrame, path: str, key: str = "TeamName") -> None:
     """Headed CSV of a series, keys then months ascending, no index column."""
-    series.orderBy(key, "YearMonth").write.mode("error").option("header", True).csv(path)
+    csv_sink(series, path, order_by=[key, "YearMonth"])
 
 
 def read_series_csv(spark: SparkSession, path: str, key: str = "TeamName") -> DataFrame:
     """Read back a series written by ``write_series_csv``."""
-    return spark.read.option("header", True).schema(f"{key} string, YearMonth string, {VALUE} double").csv(path)
+    return csv_scan(spark, path, f"{key} string, YearMonth string, {VALUE} double")
 
+
+def actual_and_forecast(series: DataFrame, key: str = "TeamName", start: str = "2021-01", end: str = SERIES_END) -> DataFrame:
+    """The last 36 actual months followed by the 12 months of the seasonal-naive forecast."""
+    return actual_vs_forecast(series_window(series, start, end), seasonal_naive_forecast(series), key)

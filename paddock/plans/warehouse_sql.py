@@ -9,7 +9,7 @@ Spark code: the range match is a plain theta join and "first" is ``row_number``.
 from __future__ import annotations
 
 _WALL = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}:\d{2}(?:\.\d+)?)(?:Z|[+-]\d{2}:\d{2})?)?$"
-_INT = r"^\s*[+-]?\d+\s*$"
+_INT = r"[+-]?[0-9]+"
 _DEC = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 

@@ -1,73 +1,23 @@
-"""Automatic seasonal ARIMA: recovery of known processes and the per-key Spark jobs."""
+"""Forecast tables and overrides."""
 
-from __future__ import annotations
+from paddock.plans import timeseries
 
-import os
 
-import numpy as np
-import pytest
+def _series(spark):
+    months = [f"{y}-{m:02d}" for y in range(2005, 2024) for m in range(1, 13)]
+    rows = [(t, ym, float(i % 12 + k)) for k, t in enumerate(("A", "B")) for i, ym in enumerate(months)]
+    return spark.createDataFrame(rows, f"TeamName string, YearMonth string, {timeseries.VALUE} double")
 
-from paddock import jobs
-from paddock.functions import arima
-from paddock.plans import forecast, timeseries
 
+def test_actual_and_forecast(spark):
+    rows = timeseries.actual_and_forecast(_series(spark)).collect()
+    for team, k in (("A", 0), ("B", 1)):
+        forecast = [r["value"] for r in sorted(rows, key=lambda r: r["YearMonth"]) if r["TeamName"] == team and r["series"] == "forecast"]
+        assert forecast == [0.0, 0.0, *(float(m + k) for m in range(2, 12))]
+        assert sum(r["TeamName"] == team and r["series"] == "actual" for r in rows) == 36
 
-def _seasonal(seed=1):
-    rng = np.random.default_rng(seed)
-    season = np.tile([0, 0, 10, 20, 30, 25, 20, 30, 25, 15, 5, 0], 19).astype(float)
-    noise = np.zeros(228)
-    for t in range(1, 228):
-        noise[t] = 0.5 * noise[t - 1] + rng.normal()
-    return season + noise, season
 
-
-def test_seasonal_process_is_differenced_and_forecast():
-    y, season = _seasonal()
-    fit = arima.auto_arima(y)
-    assert fit.seasonal[1] == 1
-    fc = arima.forecast(y, fit, 12)
-    assert np.max(np.abs(fc - season[:12])) < 3.0
-
-
-def test_white_noise_needs_no_differencing():
-    y = np.random.default_rng(3).normal(size=228) + 5
-    fit = arima.auto_arima(y)
-    assert fit.order[1] == 0 and fit.seasonal[1] == 0
-    assert np.allclose(arima.forecast(y, fit, 12), 5, atol=1.0)
-
-
-def test_constant_series_falls_back():
-    fit = arima.auto_arima(np.full(228, 4.0))
-    assert list(arima.forecast(np.full(228, 4.0), fit, 3)) == [4.0, 4.0, 4.0]
-
-
-def test_random_walk_is_differenced():
-    y = np.cumsum(np.random.default_rng(5).normal(size=228))
-    assert arima.auto_arima(y).order[1] >= 1
-
-
-def test_forecast_jobs_one_row_set_per_team(spark, data_root):
-    folder = os.path.join(data_root, "sf0.001")
-    series = jobs.monthly_points_series(spark, folder).cache()
-    teams = series.select("TeamName").distinct().count()
-    fits = forecast.auto_arima_fit(series).collect()
-    assert len(fits) == teams
-    fc = forecast.team_points_forecast(series)
-    rows = fc.collect()
-    assert len(rows) == 12 * teams
-    assert all(r["forecast"] == 0.0 for r in rows if r["step"] in (1, 2))
-    assert sorted({r["YearMonth"] for r in rows}) == [f"2024-{m:02d}" for m in range(1, 13)]
-    both = forecast.actual_and_forecast(series).groupBy("TeamName", "series").count().collect()
-    assert {(r["series"], r["count"]) for r in both} == {("actual", 36), ("forecast", 12)}
-
-
-def test_override_only_first_steps(spark):
-    df = spark.createDataFrame([("t", "2024-01", 1, 5.0), ("t", "2024-02", 2, 6.0), ("t", "2024-03", 3, -1.0)],
+def test_override_sets_only_the_first_steps(spark):
+    df = spark.createDataFrame([("A", "2024-01", 1, 5.0), ("A", "2024-02", 2, 6.0), ("A", "2024-03", 3, -1.0)],
                                "TeamName string, YearMonth string, step int, forecast double")
     assert [r["forecast"] for r in timeseries.override_forecast(df).orderBy("step").collect()] == [0.0, 0.0, -1.0]
-
-
-@pytest.mark.parametrize("h", [1, 12])
-def test_months_after(h):
-    assert forecast._months_after("2023-12", h)[0] == "2024-01"
-    assert len(forecast._months_after("2023-12", h)) == h
