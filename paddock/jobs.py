@@ -125,6 +125,21 @@ def weekend_coverage(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return quality.weekend_coverage(f["season_races"], f["races"])
 
 
+def late_delivery_profile(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir, ("results", "races"))
+    return quality.late_delivery_profile(f["results"], f["races"])
+
+
+def points_source_reconciliation(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    feeds = read_feeds(spark, feeds_dir)
+    return quality.points_source_reconciliation(feeds, warehouse.build_star(feeds))
+
+
+def teammate_comparison(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir, ("session_entries", "race_sessions", "season_races"))
+    return quality.teammate_comparison(f["session_entries"], f["race_sessions"], f["season_races"])
+
+
 # ------------------------------------------------------------------- reports
 
 
@@ -220,6 +235,14 @@ def points_series_csv_export(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return timeseries.read_series_csv(spark, path)
 
 
+def forecast_backtest(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return timeseries.forecast_backtest(monthly_points_series(spark, feeds_dir))
+
+
+def complete_rows_points_series(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return timeseries.complete_rows_points_series(_star(spark, feeds_dir))
+
+
 # ---------------------------------------------------------------- statistics
 
 

@@ -20,9 +20,10 @@ from paddock.functions.scalars import (
     naive_timestamp,
     parse_duration,
 )
+from paddock.operators.aggregates import dedup_first, union_rows
 from paddock.operators.cleaning import cast_columns, cast_failure_counts, sentinel_to_null
 from paddock.operators.joins import left_join_spread
-from paddock.plans.warehouse import RACE_SESSION, Feeds, build_dimension, weekend_matches
+from paddock.plans.warehouse import RACE_SESSION, Feeds, Star, build_dimension, star_view, weekend_matches
 
 # Typed view of the results feed's numeric text columns.
 RESULTS_NUMERIC_TEXT = {"position": "bigint", "fastestLap": "bigint", "fastestLapSpeed": "double"}
@@ -224,3 +225,77 @@ def weekend_coverage(season_races: DataFrame, races: DataFrame, pad_days: int =
         .groupBy("feed", "year")
         .agg(F.count(F.lit(1)).cast("long").alias("weekends"))
     )
+
+
+def late_delivery_profile(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Per delivery day, how many results came late, by how many days, and for which oldest month.
+
+    A result is due the day after its race. Repeated deliveries of one row count once; a
+    result whose race or race date is unknown counts as delivered only.
+    """
+    race_days = races.select("raceId", iso_date("date").alias("race_day"))
+    delivered = results.drop("src_order").distinct().join(race_days, "raceId", "left")
+    day = F.col("delivered").cast("date")
+    days_late = F.date_diff(day, F.date_add("race_day", 1))
+    late = F.when(days_late > 0, days_late)
+    return delivered.groupBy(day.alias("delivery_day")).agg(
+        F.count(F.lit(1)).alias("results"),
+        F.count(late).alias("late_results"),
+        F.min(late).alias("min_days_late"),
+        F.avg(late).alias("avg_days_late"),
+        F.max(late).alias("max_days_late"),
+        F.trunc(F.min(F.when(days_late > 0, F.col("race_day"))), "month").alias("oldest_month"),
+    )
+
+
+def points_source_reconciliation(feeds: Feeds, star: Star) -> DataFrame:
+    """Points per team and year in the results feed and in the reports, with the difference.
+
+    A negative difference is points lost in matching, a positive one points counted more
+    than once or given to the wrong race. Unknown teams and years form groups of their own
+    on both sides, so the source points add up to those of all current results.
+    """
+    teams = feeds["constructors"].select("constructorId", F.col("name").alias("TeamName"))
+    years = feeds["races"].select("raceId", F.year(iso_date("date")).alias("Year"))
+    source = latest_results(feeds["results"]).join(teams, "constructorId", "left").join(years, "raceId", "left")
+    source = source.groupBy("TeamName", "Year").agg(F.sum("points").alias("source_points"))
+    shown = star_view(star, ["TeamName", "ScheduledStart", "IndividualPoints"])
+    shown = shown.groupBy("TeamName", F.year("ScheduledStart").alias("Year")).agg(
+        F.sum("IndividualPoints").alias("warehouse_points")
+    )
+    # Appending and grouping once more lets null groups meet, which a join would not.
+    both = union_rows(source, shown).groupBy("TeamName", "Year").agg(
+        *(F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("source_points", "warehouse_points"))
+    )
+    return both.withColumn("difference", F.col("warehouse_points") - F.col("source_points"))
+
+
+def teammate_comparison(session_entries: DataFrame, race_sessions: DataFrame, season_races: DataFrame) -> DataFrame:
+    """How often each driver beat each teammate in races and on the grid, per season and team.
+
+    A driver without a place is behind one with a place; equal or missing places count for
+    neither. Only the first row of a driver in a session counts.
+    """
+    seasons = season_races.groupBy("raceId").agg(F.min_by("seasonId", "src_order").alias("seasonId"))
+    sessions = race_sessions.filter(F.col("description") == RACE_SESSION).select("eventId", "raceId")
+    sessions = sessions.join(seasons, "raceId", "left").select("eventId", "seasonId")
+    entries = session_entries.select("eventId", "driverId", "teamId", "position", "grid", "src_order")
+    entries = dedup_first(entries.join(sessions, "eventId"), ["eventId", "driverId"], "src_order")
+    entries = entries.filter(F.col("teamId").isNotNull())
+    a = entries.withColumnsRenamed({"driverId": "driver_a", "position": "position_a", "grid": "grid_a"})
+    b = entries.select("eventId", "teamId", F.col("driverId").alias("driver_b"),
+                       F.col("position").alias("position_b"), F.col("grid").alias("grid_b"))
+    # A team enters a few cars per session, which bounds the pairs.
+    pairs = a.join(b, ["eventId", "teamId"]).filter(F.col("driver_a") < F.col("driver_b"))
+
+    def ahead(place: str, x: str, y: str):
+        mine, other = F.col(f"{place}_{x}"), F.col(f"{place}_{y}")
+        return F.count_if(mine.isNotNull() & (other.isNull() | (mine < other)))
+
+    return pairs.groupBy("seasonId", "teamId", "driver_a", "driver_b").agg(
+        F.count(F.lit(1)).alias("races"),
+        ahead("position", "a", "b").alias("a_ahead"),
+        ahead("position", "b", "a").alias("b_ahead"),
+        ahead("grid", "a", "b").alias("a_grid_ahead"),
+        ahead("grid", "b", "a").alias("b_grid_ahead"),
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from paddock.plans.warehouse_sql import _DEC, _INT, _MATCH_CTE
+from paddock.plans.warehouse_sql import _DEC, _INT, _MATCH_CTE, STAR_VIEW_SQL
 
 _N = "'\\N'"
 
@@ -84,3 +84,47 @@ WEEKEND_COVERAGE_SQL = (
     "SELECT feed, year, CAST(count(*) AS BIGINT) AS weekends FROM (SELECT * FROM ev UNION ALL SELECT * FROM ro) "
     "GROUP BY 1, 2"
 )
+
+_RACE_DAYS = (
+    "race_days AS (SELECT raceId, CASE WHEN regexp_full_match(date, '\\d{4}-\\d{2}-\\d{2}') "
+    "THEN try_cast(date AS DATE) END AS race_day FROM races)"
+)
+
+LATE_DELIVERY_PROFILE_SQL = (
+    f"WITH {_RACE_DAYS}, d AS (SELECT DISTINCT * EXCLUDE (src_order) FROM results), "
+    "x AS (SELECT CAST(delivered AS DATE) AS delivery_day, race_day, "
+    "CAST(delivered AS DATE) - race_day - 1 AS late FROM d LEFT JOIN race_days USING (raceId)) "
+    "SELECT delivery_day, count(*) AS results, count(*) FILTER (late > 0) AS late_results, "
+    "min(late) FILTER (late > 0) AS min_days_late, avg(late) FILTER (late > 0) AS avg_days_late, "
+    "max(late) FILTER (late > 0) AS max_days_late, "
+    "CAST(date_trunc('month', min(race_day) FILTER (late > 0)) AS DATE) AS oldest_month FROM x GROUP BY 1"
+)
+
+POINTS_SOURCE_RECONCILIATION_SQL = (
+    f"WITH {_RACE_DAYS}, cur AS ({RESULTS_LATEST_SQL}), sv AS ({STAR_VIEW_SQL}), "
+    "s AS (SELECT c.name AS n, year(race_day) AS y, sum(cur.points) AS p FROM cur LEFT JOIN constructors c "
+    "ON c.constructorId = cur.constructorId LEFT JOIN race_days r ON r.raceId = cur.raceId GROUP BY 1, 2), "
+    "w AS (SELECT TeamName AS n, year(ScheduledStart) AS y, sum(IndividualPoints) AS p FROM sv GROUP BY 1, 2), "
+    "k AS (SELECT n, y FROM s UNION SELECT n, y FROM w) "
+    "SELECT k.n AS TeamName, k.y AS Year, coalesce(s.p, 0.0) AS source_points, coalesce(w.p, 0.0) AS warehouse_points, "
+    "coalesce(w.p, 0.0) - coalesce(s.p, 0.0) AS difference FROM k "
+    "LEFT JOIN s ON s.n IS NOT DISTINCT FROM k.n AND s.y IS NOT DISTINCT FROM k.y "
+    "LEFT JOIN w ON w.n IS NOT DISTINCT FROM k.n AND w.y IS NOT DISTINCT FROM k.y"
+)
+
+
+def _ahead(a: str, b: str) -> str:
+    return f"count(*) FILTER (coalesce({a}, 1e9) < coalesce({b}, 1e9))"
+
+
+TEAMMATE_COMPARISON_SQL = (
+    "WITH s AS (SELECT raceId, seasonId FROM season_races "
+    "QUALIFY row_number() OVER (PARTITION BY raceId ORDER BY src_order) = 1), "
+    "e AS (SELECT e.*, s.seasonId FROM session_entries e JOIN race_sessions r ON r.eventId = e.eventId "
+    "AND r.description = 'Race' LEFT JOIN s ON s.raceId = r.raceId "
+    "QUALIFY row_number() OVER (PARTITION BY e.eventId, e.driverId ORDER BY e.src_order) = 1) "
+    "SELECT a.seasonId, a.teamId, a.driverId AS driver_a, b.driverId AS driver_b, count(*) AS races, "
+    f"{_ahead('a.position', 'b.position')} AS a_ahead, {_ahead('b.position', 'a.position')} AS b_ahead, "
+    f"{_ahead('a.grid', 'b.grid')} AS a_grid_ahead, {_ahead('b.grid', 'a.grid')} AS b_grid_ahead "
+    "FROM e a JOIN e b ON a.eventId = b.eventId AND a.teamId = b.teamId AND a.driverId < b.driverId GROUP BY 1, 2, 3, 4"
+)

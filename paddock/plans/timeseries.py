@@ -10,12 +10,14 @@ grows with the number of facts.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.sources.warehouse import csv_scan, csv_sink
-from paddock.functions.scalars import parse_year_month, year_month_text
+from paddock.functions.scalars import month_start, parse_year_month, year_month_text
 from paddock.operators.aggregates import monthly_sum
 from paddock.plans.warehouse import Star, star_flatten
 from paddock.sources.feeds import inline_rows
@@ -186,3 +188,52 @@ def read_series_csv(spark: SparkSession, path: str, key: str = "TeamName") -> Da
 def actual_and_forecast(series: DataFrame, key: str = "TeamName", start: str = "2021-01", end: str = SERIES_END) -> DataFrame:
     """The last 36 actual months followed by the 12 months of the seasonal-naive forecast."""
     return actual_vs_forecast(series_window(series, start, end), seasonal_naive_forecast(series), key)
+
+
+def forecast_backtest(series: DataFrame, key: str = "TeamName", start: str = SERIES_START, end: str = SERIES_END,
+                      steps=(1, 2)) -> DataFrame:
+    """Yearly errors of both fixed-order forecasts, each year forecast from earlier months only.
+
+    ``series`` is dense from ``start`` (a January) to ``end`` (a December). Returns one row
+    per key, model and year after the first: mean absolute, root mean squared and mean error.
+    """
+    first, last = int(start[:4]), int(end[:4])
+    points = F.sort_array(F.collect_list(F.struct("YearMonth", F.col(VALUE).alias("v"))))
+    months = series.groupBy(key).agg(points["v"].alias("v"))  # one number per calendar month
+    months = months.select(key, "v", F.explode(F.sequence(F.lit(1), F.lit(last - first))).alias("years"))
+    months = months.select("*", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("step"))
+
+    def value(index):
+        return F.get("v", index)
+
+    known = F.col("years") * 12
+    newest = value(known - 1)
+    models = F.array(
+        F.struct(F.lit("seasonal_naive").alias("model"), value(known - 13 + F.col("step")).alias("forecast")),
+        F.struct(F.lit("drift").alias("model"),
+                 (newest + F.col("step") * (newest - value(F.lit(0))) / (known - 1)).alias("forecast")),
+    )
+    forecasts = months.select(key, (F.col("years") + first).alias("Year"), "step",
+                              value(known - 1 + F.col("step")).alias("actual"), F.inline(models))
+    error = F.col("forecast") - F.col("actual")
+    return override_forecast(forecasts, steps).groupBy(key, "model", "Year").agg(
+        F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(error).alias("bias")
+    )
+
+
+def complete_rows_points_series(star: Star, start: str = SERIES_START, end: str = SERIES_END) -> DataFrame:
+    """Dense monthly team points over rows without any null, and the points lost by leaving out the rest."""
+    flat = star_flatten(star).filter(F.col("TeamName").isNotNull())
+    complete = reduce(and_, (F.col(c).isNotNull() for c in flat.columns))
+    month = month_start("ScheduledStart")
+    sums = flat.groupBy("TeamName", month.alias("month")).agg(
+        F.sum(VALUE).alias("every"), F.sum(F.when(complete, F.col(VALUE))).alias("complete")
+    )
+    # One entry per calendar month and team; rows without a month only keep their team listed.
+    entry = F.when(F.col("month").isNotNull(), F.struct("month", F.struct("every", "complete")))
+    teams = sums.groupBy("TeamName").agg(F.map_from_entries(F.collect_list(entry)).alias("sums"))
+    rows = teams.select("TeamName", "sums", F.explode(_months(start, end)).alias("month"))
+    found = F.try_element_at("sums", F.col("month"))
+    every, kept = (F.coalesce(found[c], F.lit(0.0)) for c in ("every", "complete"))
+    return rows.select("TeamName", year_month_text("month").alias("YearMonth"), kept.alias(VALUE),
+                       (every - kept).alias("lost_points"))

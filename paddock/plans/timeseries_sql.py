@@ -61,3 +61,22 @@ def series_year_patch_sql(team: str) -> str:
 
 
 SERIES_YEAR_PATCH_SQL = series_year_patch_sql("Aurelion Velocity")
+
+FORECAST_BACKTEST_SQL = (
+    f"WITH s AS (SELECT TeamName, CAST(YearMonth[1:4] AS INTEGER) AS y, CAST(YearMonth[6:7] AS INTEGER) AS m, "
+    f"IndividualPoints AS p FROM ({MONTHLY_POINTS_SERIES_SQL})), "
+    "f AS (SELECT a.TeamName, 'seasonal_naive' AS model, a.y, a.m, a.p, b.p AS fc FROM s a JOIN s b "
+    "ON b.TeamName = a.TeamName AND b.y = a.y - 1 AND b.m = a.m UNION ALL "
+    "SELECT a.TeamName, 'drift', a.y, a.m, a.p, t.p + a.m * (t.p - o.p) / ((a.y - 2005) * 12 - 1) FROM s a JOIN s t "
+    "ON t.TeamName = a.TeamName AND t.y = a.y - 1 AND t.m = 12 JOIN s o ON o.TeamName = a.TeamName AND o.y = 2005 "
+    "AND o.m = 1), e AS (SELECT *, CASE WHEN m <= 2 THEN 0 ELSE fc END - p AS err FROM f) "
+    "SELECT TeamName, model, y AS Year, avg(abs(err)) AS mae, sqrt(avg(err * err)) AS rmse, avg(err) AS bias "
+    "FROM e GROUP BY 1, 2, 3"
+)
+
+COMPLETE_ROWS_POINTS_SERIES_SQL = (
+    f"WITH whole AS ({MONTHLY_POINTS_SERIES_SQL}), c AS (SELECT TeamName, strftime(ScheduledStart, '%Y-%m') AS YearMonth, "
+    f"sum(IndividualPoints) AS p FROM (SELECT * FROM ({STAR_FLATTEN_SQL}) WHERE COLUMNS(*) IS NOT NULL) GROUP BY 1, 2) "
+    "SELECT TeamName, YearMonth, coalesce(c.p, 0.0) AS IndividualPoints, "
+    "whole.IndividualPoints - coalesce(c.p, 0.0) AS lost_points FROM whole LEFT JOIN c USING (TeamName, YearMonth)"
+)

@@ -47,6 +47,11 @@ CASES = {
     "star_schema_load": (jobs.star_schema_load, WS.STAR_SCHEMA_LOAD_SQL),
     "team_name_history": (jobs.team_name_history, QS.TEAM_NAME_HISTORY_SQL),
     "weekend_coverage": (jobs.weekend_coverage, QS.WEEKEND_COVERAGE_SQL),
+    "late_delivery_profile": (jobs.late_delivery_profile, QS.LATE_DELIVERY_PROFILE_SQL),
+    "points_source_reconciliation": (jobs.points_source_reconciliation, QS.POINTS_SOURCE_RECONCILIATION_SQL),
+    "teammate_comparison": (jobs.teammate_comparison, QS.TEAMMATE_COMPARISON_SQL),
+    "forecast_backtest": (jobs.forecast_backtest, TS.FORECAST_BACKTEST_SQL),
+    "complete_rows_points_series": (jobs.complete_rows_points_series, TS.COMPLETE_ROWS_POINTS_SERIES_SQL),
 }
 
 
