@@ -35,8 +35,8 @@ from paddock.llm.words import mix, ngram_hashes, shingle_sets, span_hashes, text
 
 #: The sketch of a set, 64 bits a column.
 BITS = [f"bits{i}" for i in range(8)]
-#: Columns in which the table of shingle counts is summed: each row holds so many buckets.
-_LANES = 16
+#: Hash buckets of the table of shingle counts that a task sends in one row.
+_SEGMENT = 1024
 
 
 def _bucket(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -44,33 +44,42 @@ def _bucket(hashes: np.ndarray, size: int) -> np.ndarray:
     return (hashes >> np.uint64(65 - int(size).bit_length())).astype(np.int64)
 
 
-def shingle_counts(docs: DataFrame, text: str, n: int, total: int) -> np.ndarray:
-    """How many shingles of all texts fall into each hash bucket.
+def shingle_counts(docs: DataFrame, text: str, n: int, buckets: int = 1 << 22) -> np.ndarray:
+    """How many shingles of all texts fall into each of ``buckets`` (a power of two) hash buckets.
 
-    The table has a bucket for about 128 of the ``total`` shingles, so that a shingle
-    found in a few dozen texts stands out, and 16 million buckets at most.
+    Every task sends one table, so its size is fixed: one that grew with the texts would make
+    the whole grow with their square. More buckets tell rare shingles apart better.
     """
-    size = 1 << min(max(int(total // 128).bit_length(), 10), 24)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(size, np.int64)
+        table = np.zeros(buckets, np.int32)
         for batch in batches:
             for _, data, offsets in text_blocks(batch.column(0)):
-                starts, ends, _ = word_spans(data, offsets)
+                starts, ends, firsts = word_spans(data, offsets)
                 grams = ngram_hashes(span_hashes(data, starts, ends), n)
-                table += np.bincount(_bucket(grams, size), minlength=size)
-        lanes = table.reshape(-1, _LANES)
-        used = np.flatnonzero(lanes.any(axis=1))
-        for k in range(0, len(used), 50_000):
-            part = used[k : k + 50_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part), *(pa.array(lanes[part, i]) for i in range(_LANES))], names)
-
-    names = ["row", *(f"n{i}" for i in range(_LANES))]
-    rows = docs.select(text).mapInArrow(count, ", ".join(f"{c} long" for c in names))
-    sums = rows.groupBy("row").agg(*(F.sum(c).alias(c) for c in names[1:])).toArrow()
-    table = np.zeros((size // _LANES, _LANES), np.int32)
-    for i in range(_LANES):
-        table[sums["row"].to_numpy(), i] = np.minimum(sums[f"n{i}"].to_numpy(), 2**31 - 1)
+                whole = np.ones(len(grams) + n, bool)
+                for k in range(1, n):  # runs that reach into the next text
+                    whole[firsts[1:] - k] = False
+                np.add.at(table, _bucket(grams[whole[: len(grams)]], buckets), 1)
+        segments = table.reshape(-1, _SEGMENT)
+        yield rows_of(np.flatnonzero(segments.any(axis=1)), segments)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros((buckets // _SEGMENT, _SEGMENT), np.int64)
+        for batch in batches:
+            for segment, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                table[segment] += np.frombuffer(counts.as_buffer(), np.int32)
+        yield rows_of(np.flatnonzero(table.any(axis=1)), np.minimum(table, 2**31 - 1).astype(np.int32))
+
+    def rows_of(used: np.ndarray, segments: np.ndarray) -> pa.RecordBatch:
+        counts = pa.array([segments[i].tobytes() for i in used], pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), counts], ["segment", "counts"])
+
+    schema = "segment long, counts binary"
+    sums = docs.select(text).mapInArrow(count, schema).repartition("segment").mapInArrow(add, schema).toArrow()
+    table = np.zeros((buckets // _SEGMENT, _SEGMENT), np.int32)
+    for segment, counts in zip(sums["segment"].to_pylist(), sums["counts"]):
+        table[segment] = np.frombuffer(counts.as_buffer(), np.int32)
     return table.reshape(-1)
 
 
@@ -203,8 +212,7 @@ def near_duplicate_groups(
         "ngram-members",
     )
 
-    total = summary.agg(F.sum("n_shingles")).first()[0] or 0
-    counts = spark.sparkContext.broadcast(shingle_counts(docs, text, n, total))
+    counts = spark.sparkContext.broadcast(shingle_counts(docs, text, n))
     has_id = docs.filter(F.col(id_col).isNotNull())
     prefixes = _prefixes(has_id, text, n, percent, counts)
     by_shingle = "over (partition by shingle)"

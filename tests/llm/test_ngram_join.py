@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from paddock.llm.ngram_join import near_duplicate_groups, one_per_group
+from paddock.llm.ngram_join import near_duplicate_groups, one_per_group, shingle_counts
 
 
 def shingles(text):
@@ -42,3 +42,10 @@ def test_empty_and_repeated(documents, rows):
     got = near_duplicate_groups(documents(rows)).collect()
     assert len(got) == len(rows)
     assert {r.component_id for r in got} <= {None, 1}
+
+
+def test_shingle_counts_add_up_over_tasks(spark):
+    # Made-up texts, dealt over several tasks.
+    texts = [("a b c",), ("b c a b c",), (None,), ("",), ("a b",)] * 7
+    counts = shingle_counts(spark.createDataFrame(texts, "text string").repartition(5), "text", 2, 4096)
+    assert sorted(counts[counts > 0].tolist()) == [7, 21, 21]
