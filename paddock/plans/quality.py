@@ -200,15 +200,20 @@ def team_name_history(team_positions: DataFrame) -> DataFrame:
 def weekend_coverage(season_races: DataFrame, races: DataFrame, pad_days: int = 1) -> DataFrame:
     """Race weekends present in only one feed, per year: (feed, year, weekends).
 
-    ``event_only`` counts schedule rows whose padded window holds no results race;
-    ``results_only`` counts results races whose date lies in no padded window. The
-    covered days are a distinct set of calendar days, so the anti-join side is
-    bounded by the calendar.
+    ``event_only`` counts weekends whose padded windows hold no results race, each once
+    even if listed under several seasons; ``event_unscheduled`` those without a readable
+    start and end, of which nothing can be said. ``results_only`` counts results races
+    whose date lies in no padded window of any championship. The covered days are a
+    distinct set of calendar days, so the anti-join side is bounded by the calendar.
     """
     matched = weekend_matches(season_races, races, pad_days)
-    event_only = matched.filter(F.col("candidates") == 0).select(
-        F.lit("event_only").alias("feed"),
-        F.coalesce(F.year("window_start"), F.year("window_end")).alias("year"),
+    weekends = matched.groupBy("raceId").agg(
+        F.max("candidates").alias("candidates"),
+        F.min(F.year(F.coalesce("window_start", "window_end"))).alias("year"),
+        F.bool_or(F.col("window_start").isNotNull() & F.col("window_end").isNotNull()).alias("scheduled"),
+    )
+    event_only = weekends.filter(F.col("candidates") == 0).select(
+        F.when(F.col("scheduled"), "event_only").otherwise("event_unscheduled").alias("feed"), "year"
     )
     first_day = F.when(F.col("window_start") == F.col("window_start").cast("date").cast("timestamp_ntz"),
                        F.col("window_start").cast("date")).otherwise(F.date_add(F.col("window_start").cast("date"), 1))

@@ -76,8 +76,9 @@ TEAM_NAME_HISTORY_SQL = (
 
 WEEKEND_COVERAGE_SQL = (
     f"WITH {_MATCH_CTE}, "
-    "ev AS (SELECT 'event_only' AS feed, CAST(coalesce(year(ws), year(we)) AS INTEGER) AS year FROM matched "
-    "WHERE candidates = 0), "
+    "ev AS (SELECT CASE WHEN count(we - ws) > 0 THEN 'event_only' ELSE 'event_unscheduled' END AS feed, "
+    "CAST(min(coalesce(year(ws), year(we))) AS INTEGER) AS year FROM matched GROUP BY raceId "
+    "HAVING max(candidates) = 0), "
     "ro AS (SELECT 'results_only' AS feed, CAST(r.year AS INTEGER) AS year FROM races r WHERE NOT EXISTS ("
     "SELECT 1 FROM sr WHERE CASE WHEN regexp_full_match(r.date, '^\\d{4}-\\d{2}-\\d{2}$') "
     "THEN CAST(try_cast(r.date AS DATE) AS TIMESTAMP) END BETWEEN sr.ws AND sr.we)) "

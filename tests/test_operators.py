@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from paddock.functions import calendar_parts
 from paddock.operators.ranking import sort_by_measure, sort_rows
 from paddock.operators.windows import gap_to_absolute
+from paddock.plans.quality import weekend_coverage
 from paddock.plans.warehouse import extend_dimension
 from paddock.sources.feeds import inline_rows
 
@@ -82,3 +83,21 @@ def test_calendar_parts(spark):
     df = spark.createDataFrame([(dt.datetime(2019, 3, 31, 23, 59),), (None,)], "ts timestamp_ntz")
     got = [tuple(r) for r in df.select(*calendar_parts("ts")).collect()]
     assert got == [(dt.date(2019, 3, 1), 2019, 3), (None, None, None)]
+
+
+def test_weekend_coverage_counts_each_weekend_once(spark):
+    # Made-up weekends: one matched, one listed under two seasons, one without an end.
+    rows = [
+        (1, "a", "s1", "2020-03-06T09:00:00", "2020-03-08T17:00:00"),
+        (2, "b", "s1", "2020-05-01T09:00:00", "2020-05-03T17:00:00"),
+        (3, "b", "s2", "2020-05-01T09:00:00", "2020-05-03T17:00:00"),
+        (4, "c", "s1", "2020-06-05T09:00:00", None),
+    ]
+    weekends = spark.createDataFrame(
+        rows, "src_order long, raceId string, seasonId string, scheduled string, scheduled_end string"
+    )
+    races = spark.createDataFrame(
+        [(1, 10, 2020, "2020-03-08"), (2, 11, 2020, "2020-09-06")], "src_order long, raceId long, year long, date string"
+    )
+    got = {tuple(r) for r in weekend_coverage(weekends, races).collect()}
+    assert got == {("event_only", 2020, 1), ("event_unscheduled", 2020, 1), ("results_only", 2020, 1)}
