@@ -1,4 +1,4 @@
-"""Boilerplate lines: a fixed-depth tree of line templates over all documents.
+"""Recurring lines: a fixed-depth tree of line templates over all documents.
 
 Each line goes down a tree by its number of tokens and its first tokens, where tokens with
 digits count as a variable field. In a leaf, token positions that mostly hold the same
@@ -6,9 +6,9 @@ token are fixed and the others become variable fields, which gives the leaf's te
 Lines are dropped when their own pattern, or the template they fit, recurs in at least
 ``min_docs`` different texts.
 
-Where more than half of a document would go, it is not a page with boilerplate but a copy
-of other documents; it is left whole, for a near-duplicate step to judge. Exact copies
-count as one text.
+Near copies of a text count as one text, or all that they share would go from each of them;
+they are left for a near-duplicate step to judge. Each text is compared with the first text
+of every recurring line it has, by the word n-grams of both.
 
 Only hashes of lines are kept and shuffled; texts are scanned again rather than moved.
 """
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.tables import small_side, written
+from paddock.llm.tables import connected_components, small_side, written
 
 #: Leading tokens that lead to a leaf.
 DEPTH = 3
@@ -26,6 +26,10 @@ DEPTH = 3
 FIXED_SHARE = 0.6
 #: A template needs this share of fixed positions, or unlike lines would pass for one.
 FIXED_POSITIONS = 0.7
+#: Near copies share this percentage of their n-grams of so many words.
+COPY_PERCENT, GRAM_WORDS = 80, 5
+#: Sets of n-grams that are broadcast at most.
+BROADCAST_SETS = 5000
 
 
 def _text_key(text: str) -> list[Column]:
@@ -34,30 +38,30 @@ def _text_key(text: str) -> list[Column]:
 
 
 def _lines(docs: DataFrame, text: str) -> DataFrame:
-    """Every line that is not blank: text key, position, length, pattern, leaf and the masked line."""
-    rows = docs.select(*_text_key(text), F.posexplode(F.split(text, "\n")).alias("position", "line"))
+    """Every line that is not blank: text key and length, position, pattern, leaf and the masked line."""
+    rows = docs.select(*_text_key(text), F.length(text).alias("size"), F.posexplode(F.split(text, "\n")).alias("position", "line"))
     # From the start of a token only, so that very long tokens cost no more than their length.
     masked = F.regexp_replace(F.trim("line"), r"(?<!\S)[^\s0-9]*+[0-9]\S*", "<*>")
     masked = F.when(F.col("line").rlike("[0-9]"), masked).otherwise(F.trim("line"))
-    rows = rows.select("text_a", "text_b", "position", F.length("line").alias("size"), "line", masked.alias("masked"))
+    rows = rows.select("text_a", "text_b", "size", "position", "line", masked.alias("masked"))
     tokens = F.length("masked") - F.length(F.translate("masked", " ", "")) + 1
     # A line that is mostly numbers says nothing by its form and stands for itself.
     fields = F.size(F.split("masked", "<\\*>")) - 1
-    rows = rows.withColumn("masked", F.when(2 * fields <= tokens, F.col("masked")).otherwise(F.trim("line"))).drop("line")
+    rows = rows.withColumn("masked", F.when(2 * fields <= tokens, F.col("masked")).otherwise(F.trim("line")))
     return rows.filter("masked <> ''").select(
-        "*", F.xxhash64("masked").alias("pattern"),
+        "text_a", "text_b", "size", "position", "masked", F.xxhash64("masked").alias("pattern"),
         F.xxhash64(tokens, F.substring_index("masked", " ", DEPTH)).alias("leaf"),
     )
 
 
 def recurring_patterns(docs: DataFrame, lines: DataFrame, text: str = "text", min_docs: int = 20) -> DataFrame:
-    """Hashes of the line patterns that recur in enough texts, alone or through their leaf's template.
+    """Hashes of the line patterns that recur in enough texts, alone or through their leaf's template, with the hash of the template.
 
     ``lines`` has the documents' lines by their hashes.
     """
     counts = lines.groupBy("leaf", "pattern", "text_a").agg(F.lit(1).alias("one"))
     counts = written(counts.groupBy("leaf", "pattern").agg(F.count("*").alias("docs")), "line-patterns")
-    alone = counts.filter(F.col("docs") >= min_docs).select("pattern")
+    alone = counts.filter(F.col("docs") >= min_docs).select("pattern", F.col("pattern").alias("template"), F.lit(0).alias("n"))
 
     leaves = counts.groupBy("leaf").agg(F.sum("docs").alias("leaf_docs"), F.count("*").alias("patterns"), F.min("docs").alias("least"))
     leaves = leaves.filter((F.col("leaf_docs") >= min_docs) & (F.col("patterns") > 1) & (F.col("least") < min_docs))
@@ -78,27 +82,54 @@ def recurring_patterns(docs: DataFrame, lines: DataFrame, text: str = "text", mi
         .filter((F.col("agree") == F.col("fixed")) & (F.col("fixed") >= FIXED_POSITIONS * F.col("width")))
     )
     common = fits.groupBy("leaf").agg(F.sum("docs").alias("n")).filter(F.col("n") >= min_docs).select("leaf")
-    return alone.unionByName(fits.join(common, "leaf").select("pattern")).distinct()
+    fits = fits.join(common, "leaf").select("pattern", F.col("leaf").alias("template"), F.lit(1).alias("n"))
+    return alone.unionByName(fits).groupBy("pattern").agg(F.max_by("template", "n").alias("template"))
+
+
+def _near_copies(docs: DataFrame, hits: DataFrame, text: str) -> DataFrame:
+    """Groups of near copies among texts with recurring lines: (text_a, group)."""
+    first = small_side(written(hits.groupBy("template").agg(F.min(F.struct("text_a", "size")).alias("first")), "line-firsts"))
+    pairs = hits.join(first, "template").filter("text_a <> first.text_a")
+    # Texts of very different length are no near copies.
+    pairs = pairs.filter("size <= 2 * first.size and first.size <= 2 * size")
+    pairs = written(pairs.select(F.col("text_a").alias("a"), F.col("first.text_a").alias("b")).distinct(), "line-pairs")
+    ends = pairs.select(F.col("a").alias("text_a")).unionByName(pairs.select(F.col("b").alias("text_a"))).distinct()
+    texts = docs.select(F.xxhash64(text).alias("text_a"), F.split(F.lower(F.trim(text)), r"\s+").alias("words"))
+    texts = texts.join(small_side(written(ends, "line-ends")), "text_a")
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - GRAM_WORDS + 1, F.lit(1)))
+    grams = F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, GRAM_WORDS))))
+    sets = written(texts.select("text_a", grams.alias("grams")).dropDuplicates(["text_a"]), "line-sets")
+    firsts = written(sets.join(pairs.select(F.col("b").alias("text_a")).distinct(), "text_a", "left_semi"), "line-sets")
+    both = pairs.join(sets.toDF("a", "x"), "a").join(small_side(firsts, BROADCAST_SETS).toDF("b", "y"), "b")
+    common = F.size(F.array_intersect("x", "y"))
+    links = both.filter((100 + COPY_PERCENT) * common >= COPY_PERCENT * (F.size("x") + F.size("y"))).select("a", "b")
+    return connected_components(written(links, "line-copies")).toDF("text_a", "group")
 
 
 def drop_recurring_lines(docs: DataFrame, text: str = "text", min_docs: int = 20) -> DataFrame:
     """The documents without recurring lines: all columns, with ``text`` shortened, plus ``dropped_lines``.
 
-    Every row is returned. Null texts stay null; blank lines are never dropped. A column
-    ``dropped_lines`` that ``docs`` already has is replaced.
+    Every row is returned, also where no line is left. Null texts stay null; blank lines are
+    never dropped. A column ``dropped_lines`` that ``docs`` already has is replaced.
     """
     lines = written(_lines(docs, text).drop("masked"), "line-hashes")
     patterns = small_side(written(recurring_patterns(docs, lines, text, min_docs), "line-recurring"))
-    found = lines.select("text_a", "text_b", "position", "size", "pattern").join(patterns, "pattern")
+    hits = lines.join(patterns, "pattern").select("text_a", "text_b", "size", "position", "template")
     # Copies of a text report the same positions; the set holds each once.
-    found = found.select("text_a", "text_b", "position", "size").distinct()
-    found = found.groupBy("text_a", "text_b").agg(F.collect_list("position").alias("positions"), F.sum("size").alias("dropped_size"))
+    hits = written(hits.distinct(), "line-hits")
+
+    groups = small_side(written(_near_copies(docs, hits, text), "line-groups"))
+    hits = hits.join(groups, "text_a", "left").withColumn("group", F.coalesce("group", "text_a"))
+    spread = hits.groupBy("template", "group").agg(F.lit(1).alias("one")).groupBy("template")
+    spread = small_side(written(spread.agg(F.count("*").alias("n")), "line-spread"))
+    found = hits.join(spread, "template").filter(F.col("n") >= min_docs)
+    found = found.groupBy("text_a", "text_b").agg(F.collect_set("position").alias("positions"))
     found = small_side(written(found, "line-positions"))
 
     own = [c for c in docs.columns if c != "dropped_lines"]
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in own]).alias("doc"), *_text_key(text)).join(found, ["text_a", "text_b"], "left")
     body = F.col("doc").getField(text)
-    drop = F.col("positions").isNotNull() & (2 * F.col("dropped_size") <= F.length(body))
+    drop = F.col("positions").isNotNull()
     kept = F.array_join(F.filter(F.split(body, "\n"), lambda line, i: ~F.array_contains("positions", i)), "\n")
     return rows.select(
         *[F.when(drop, kept).otherwise(body).alias(c) if c == text else F.col("doc").getField(c).alias(c) for c in own],

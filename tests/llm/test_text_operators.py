@@ -27,7 +27,15 @@ def test_recurring_lines_go_and_copies_stay(documents, sentence):
     assert len(got) == len(rows)
     for i, text in rows[:25]:
         assert got[i].text.split("\n") == [text.split("\n")[0], text.split("\n")[3]] and got[i].dropped_lines == 2
-    assert all(got[i].text == text for i, text in rows[25:])
+    assert all(got[i].text == text for i, text in rows[25:-1])
+    assert got[None].text == ""
+
+
+def test_short_pages_of_mostly_recurring_lines(documents, sentence):
+    usual = "All about lamps and tables\nSend us a letter or come to the shop"
+    rows = [(i, f"{sentence(i)}\n{usual}") for i in range(25)] + [(50, f"{usual}\nSold out")]
+    got = {r.doc_id: r.text for r in line_dedup.drop_recurring_lines(documents(rows)).collect()}
+    assert got == {i: sentence(i) for i in range(25)} | {50: "Sold out"}
 
 
 def test_template_with_a_variable_word(documents, sentence):
