@@ -1,9 +1,11 @@
 """Recurring lines: a fixed-depth tree of line templates over all documents.
 
 Each line goes down a tree by its number of tokens and its first tokens, where tokens with
-digits count as a variable field. In a leaf, token positions that mostly hold the same
-token are fixed and the others become variable fields, which gives the leaf's template.
-Lines are dropped when their own pattern, or the template they fit, recurs in at least
+digits count as a variable field. In a leaf, lines that agree on most positions share a
+template; a leaf can hold many. The other positions are variable fields: a line's tokens
+that are rare in the leaf, then its next rarest ones, or any single one.
+
+Lines are dropped when their own pattern, or a template they fit, recurs in at least
 ``min_docs`` different texts.
 
 Near copies of a text count as one text, or all that they share would go from each of them;
@@ -15,15 +17,13 @@ Only hashes of lines are kept and shuffled; texts are scanned again rather than
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.llm.tables import connected_components, small_side, written
 
 #: Leading tokens that lead to a leaf.
 DEPTH = 3
-#: A position is fixed when this share of the leaf's lines agrees on its token.
-FIXED_SHARE = 0.6
 #: A template needs this share of fixed positions, or unlike lines would pass for one.
 FIXED_POSITIONS = 0.7
 #: Near copies share this percentage of their n-grams of so many words.
@@ -55,35 +55,42 @@ def _lines(docs: DataFrame, text: str) -> DataFrame:
 
 
 def recurring_patterns(docs: DataFrame, lines: DataFrame, text: str = "text", min_docs: int = 20) -> DataFrame:
-    """Hashes of the line patterns that recur in enough texts, alone or through their leaf's template, with the hash of the template.
+    """Hashes of the line patterns that recur in enough texts, alone or through a template, with the hash of the template.
 
     ``lines`` has the documents' lines by their hashes.
     """
     counts = lines.groupBy("leaf", "pattern", "text_a").agg(F.lit(1).alias("one"))
     counts = written(counts.groupBy("leaf", "pattern").agg(F.count("*").alias("docs")), "line-patterns")
-    alone = counts.filter(F.col("docs") >= min_docs).select("pattern", F.col("pattern").alias("template"), F.lit(0).alias("n"))
+    alone = counts.filter(F.col("docs") >= min_docs).select("pattern", F.col("pattern").alias("template"), F.col("docs").alias("n"))
 
     leaves = counts.groupBy("leaf").agg(F.sum("docs").alias("leaf_docs"), F.count("*").alias("patterns"), F.min("docs").alias("least"))
     leaves = leaves.filter((F.col("leaf_docs") >= min_docs) & (F.col("patterns") > 1) & (F.col("least") < min_docs))
-    leaves = small_side(written(leaves.select("leaf", "leaf_docs"), "line-leaves"))
-    varied = _lines(docs, text).join(leaves, "leaf").groupBy("leaf", "leaf_docs", "pattern").agg(F.first("masked").alias("masked"))
-    varied = written(varied.join(counts, ["leaf", "pattern"]).withColumn("tokens", F.split("masked", " ")), "line-varied")
-    votes = varied.select("leaf", "leaf_docs", "docs", F.posexplode("tokens").alias("at", "token"))
-    votes = votes.groupBy("leaf", "leaf_docs", "at", "token").agg(F.sum("docs").alias("n"))
-    fixed = votes.filter(F.col("n") >= FIXED_SHARE * F.col("leaf_docs")).select("leaf", "at", "token")
-    # A line fits when it has all fixed tokens; the fixed tokens it has are counted by a join.
-    template = fixed.groupBy("leaf").agg(F.count("*").alias("fixed"))
-    fits = (
-        varied.select("leaf", "pattern", "docs", F.size("tokens").alias("width"), F.posexplode("tokens").alias("at", "token"))
-        .join(fixed, ["leaf", "at", "token"])
-        .groupBy("leaf", "pattern", "docs", "width")
-        .agg(F.count("*").alias("agree"))
-        .join(template, "leaf")
-        .filter((F.col("agree") == F.col("fixed")) & (F.col("fixed") >= FIXED_POSITIONS * F.col("width")))
+    leaves = small_side(written(leaves.select("leaf"), "line-leaves"))
+    varied = _lines(docs, text).join(leaves, "leaf").groupBy("leaf", "pattern").agg(F.first("masked").alias("masked"))
+    varied = written(varied.join(counts, ["leaf", "pattern"]).withColumn("tokens", F.split("masked", " ")).drop("masked"), "line-varied")
+    tokens = varied.select("leaf", "pattern", "docs", F.size("tokens").alias("width"), F.posexplode("tokens").alias("at", "token"))
+    tokens = tokens.select("leaf", "pattern", "docs", "width", F.xxhash64("at", "token").alias("token"))
+    usual = tokens.groupBy("leaf", "token").agg(F.sum("docs").alias("held")).filter(F.col("held") >= min_docs)
+    tokens = tokens.join(small_side(written(usual, "line-tokens")), ["leaf", "token"])
+
+    # A template is known by its fixed tokens: those at least as usual as a given one, or all usual ones but one.
+    line = Window.partitionBy("leaf", "pattern")
+    down = line.orderBy(F.desc("held"))
+    tokens = tokens.select(
+        "leaf", "pattern", "docs", "width", "token", F.count("*").over(line).alias("fixed"), F.bit_xor("token").over(line).alias("all"),
+        F.count("*").over(down).alias("upper_fixed"), F.bit_xor("token").over(down).alias("upper"),
+    )
+    enough = FIXED_POSITIONS * F.col("width")
+    forms = F.array(
+        F.when(F.col("upper_fixed") >= enough, F.col("upper")), F.when(F.col("fixed") - 1 >= enough, F.col("all").bitwiseXOR(F.col("token")))
     )
-    common = fits.groupBy("leaf").agg(F.sum("docs").alias("n")).filter(F.col("n") >= min_docs).select("leaf")
-    fits = fits.join(common, "leaf").select("pattern", F.col("leaf").alias("template"), F.lit(1).alias("n"))
-    return alone.unionByName(fits).groupBy("pattern").agg(F.max_by("template", "n").alias("template"))
+    forms = tokens.filter(F.col("fixed") >= enough).select("leaf", "pattern", "docs", "width", F.explode(forms).alias("form"))
+    forms = forms.filter("form is not null").select("pattern", "docs", F.xxhash64("leaf", "form").alias("template")).distinct()
+    forms = written(forms, "line-forms")
+    common = forms.groupBy("template").agg(F.sum("docs").alias("n")).filter(F.col("n") >= min_docs)
+    fits = forms.join(small_side(written(common, "line-templates")), "template").select("pattern", "template", "n")
+    # Of several templates the most common one.
+    return alone.unionByName(fits).groupBy("pattern").agg(F.max(F.struct("n", "template"))["template"].alias("template"))
 
 
 def _near_copies(docs: DataFrame, hits: DataFrame, text: str) -> DataFrame:

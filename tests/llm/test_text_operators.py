@@ -45,6 +45,15 @@ def test_template_with_a_variable_word(documents, sentence):
     assert all(r.text == sentence(r.doc_id) for r in got)
 
 
+def test_two_templates_and_prose_in_one_leaf(documents, sentence):
+    ends, names = ["in our shop", "on this page"], [a + b for a in "bdfgk" for b in ("ada", "ole", "uri")]
+    rows = [(i, f"{sentence(i)}\nRead more about {names[i % 15]} {ends[i % 2]}") for i in range(60)]
+    prose = [(100 + i, f"{sentence(i + 100)}\nRead more about {' '.join(names[(i * k) % 15] + chr(97 + i % 26) for k in (1, 2, 4, 7))}") for i in range(60)]
+    got = {r.doc_id: r.text for r in line_dedup.drop_recurring_lines(documents(rows + prose)).collect()}
+    assert all(got[i] == sentence(i) for i, _ in rows)
+    assert all(got[i] == text for i, text in prose)
+
+
 def test_licences(documents, sentence):
     rows = [
         (1, f"{sentence(1)}\nReleased under the MIT License."), (2, "LICENSED UNDER CC BY-NC 4.0."), (3, None), (4, ""),
