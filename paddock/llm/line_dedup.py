@@ -5,8 +5,9 @@ digits count as a variable field. In a leaf, lines that agree on most positions
 template; a leaf can hold many. The other positions are variable fields: a line's tokens
 that are rare in the leaf, then its next rarest ones, or any single one.
 
-Lines are dropped when their own pattern, or a template they fit, recurs in at least
-``min_docs`` different texts.
+Short lines are dropped when their own pattern, or a template they fit, recurs in at least
+``min_docs`` different texts. Long lines are passages: they are dropped from the second
+text on, and one text keeps them.
 
 Near copies of a text count as one text, or all that they share would go from each of them;
 they are left for a near-duplicate step to judge. Each text is compared with the first text
@@ -26,6 +27,8 @@ from paddock.llm.tables import connected_components, small_side, written
 DEPTH = 3
 #: A template needs this share of fixed positions, or unlike lines would pass for one.
 FIXED_POSITIONS = 0.7
+#: Lines of so many words are passages.
+LONG_WORDS = 50
 #: Near copies share this percentage of their n-grams of so many words.
 COPY_PERCENT, GRAM_WORDS = 80, 5
 #: Sets of n-grams that are broadcast at most.
@@ -38,7 +41,7 @@ def _text_key(text: str) -> list[Column]:
 
 
 def _lines(docs: DataFrame, text: str) -> DataFrame:
-    """Every line that is not blank: text key and length, position, pattern, leaf and the masked line."""
+    """Every line that is not blank: text key and length, position, pattern, leaf, passage (long lines only) and the masked line."""
     rows = docs.select(*_text_key(text), F.length(text).alias("size"), F.posexplode(F.split(text, "\n")).alias("position", "line"))
     # From the start of a token only, so that very long tokens cost no more than their length.
     masked = F.regexp_replace(F.trim("line"), r"(?<!\S)[^\s0-9]*+[0-9]\S*", "<*>")
@@ -49,7 +52,7 @@ def _lines(docs: DataFrame, text: str) -> DataFrame:
     fields = F.size(F.split("masked", "<\\*>")) - 1
     rows = rows.withColumn("masked", F.when(2 * fields <= tokens, F.col("masked")).otherwise(F.trim("line")))
     return rows.filter("masked <> ''").select(
-        "text_a", "text_b", "size", "position", "masked", F.xxhash64("masked").alias("pattern"),
+        "text_a", "text_b", "size", "position", "masked", F.when(tokens >= LONG_WORDS, F.xxhash64(F.trim("line"))).alias("passage"), F.xxhash64("masked").alias("pattern"),
         F.xxhash64(tokens, F.substring_index("masked", " ", DEPTH)).alias("leaf"),
     )
 
@@ -121,15 +124,19 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", min_docs: int = 20
     """
     lines = written(_lines(docs, text).drop("masked"), "line-hashes")
     patterns = small_side(written(recurring_patterns(docs, lines, text, min_docs), "line-recurring"))
-    hits = lines.join(patterns, "pattern").select("text_a", "text_b", "size", "position", "template")
+    passages = lines.filter("passage is not null").groupBy("passage").agg(F.min("text_a").alias("least"), F.max("text_a").alias("most"))
+    passages = small_side(written(passages.filter("least < most").select("passage"), "line-passages"))
+    keys = ["text_a", "text_b", "size", "position", F.col("passage").isNotNull().alias("long")]
+    hits = lines.join(patterns, "pattern").select(*keys, "template")
+    hits = hits.unionByName(lines.join(passages, "passage").select(*keys, F.col("passage").alias("template")))
     # Copies of a text report the same positions; the set holds each once.
     hits = written(hits.distinct(), "line-hits")
 
     groups = small_side(written(_near_copies(docs, hits, text), "line-groups"))
     hits = hits.join(groups, "text_a", "left").withColumn("group", F.coalesce("group", "text_a"))
     spread = hits.groupBy("template", "group").agg(F.lit(1).alias("one")).groupBy("template")
-    spread = small_side(written(spread.agg(F.count("*").alias("n")), "line-spread"))
-    found = hits.join(spread, "template").filter(F.col("n") >= min_docs)
+    spread = small_side(written(spread.agg(F.count("*").alias("n"), F.min("group").alias("keeper")), "line-spread"))
+    found = hits.join(spread, "template").filter(F.when(F.col("long"), F.col("group") != F.col("keeper")).otherwise(F.col("n") >= min_docs))
     found = found.groupBy("text_a", "text_b").agg(F.collect_set("position").alias("positions"))
     found = small_side(written(found, "line-positions"))
 

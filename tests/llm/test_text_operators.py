@@ -54,6 +54,17 @@ def test_two_templates_and_prose_in_one_leaf(documents, sentence):
     assert all(got[i] == text for i, text in prose)
 
 
+def test_long_passages_stay_in_one_text(documents, sentence):
+    passage = sentence(800, 55)
+    rows = [(i, f"{sentence(i, 45)}\n{passage}\n{sentence(i + 50, 45)}") for i in range(3)]
+    near = f"{sentence(300, 70)}\n{sentence(301, 70)}"
+    rows += [(10, near), (11, near + " more")]
+    got = {r.doc_id: r.text for r in line_dedup.drop_recurring_lines(documents(rows)).collect()}
+    assert sum(passage in got[i] for i in range(3)) == 1
+    assert all(sentence(i, 45) in got[i] and sentence(i + 50, 45) in got[i] for i in range(3))
+    assert got[10] == near and got[11] == near + " more"
+
+
 def test_licences(documents, sentence):
     rows = [
         (1, f"{sentence(1)}\nReleased under the MIT License."), (2, "LICENSED UNDER CC BY-NC 4.0."), (3, None), (4, ""),
