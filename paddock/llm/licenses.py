@@ -3,12 +3,14 @@
 A sparse multinomial logistic regression assigns each paragraph (a line of text) to a
 licence family or to none. It is trained on the notices below, whole and in parts, against
 sentences that use the same words otherwise and a bounded sample of the corpus. The
-probability a family must reach is set on further sampled paragraphs. A prediction stands
+probability a family must reach is set on all paragraphs with a single licence word. A prediction stands
 when the paragraph also shares enough word pairs with one notice of that family; otherwise
 the family is reported as unknown.
 
-Features are n-grams with at least one word that is rare in the corpus. A paragraph without
-any of these words has no features, so whole texts are first checked for the words.
+Features are n-grams with at least one licence word: a word of the notices that ordinary text
+does not use all the time. How often the corpus has it does not matter, as notices can be
+common. A paragraph without any of these words has no features, so whole texts are first
+checked for the words.
 """
 
 from __future__ import annotations
@@ -78,9 +80,20 @@ ORDINARY = [
     "She bought the international edition of the creative work.",
     "The license plate was distributed under the old rules.",
 ]
-#: Corpus paragraphs sampled as text without a licence, those with the smallest hashes; a second
-#: sample of the same size sets the least probability.
+#: Words of the notices that are usual in any text and mark no licence.
+USUAL = frozenset((
+    "a above agreed all along an and any applicable are as associated at basis be being binary by can charge code conditions "
+    "contributors copies copy deal documentation except file files following for form forms free from general have hereby http in "
+    "included including international is it its law library may met must name names neither no nor not obtain of on or org other "
+    "part person portions prior product products program provided public published publisher received reproduced required shall "
+    "should source specific subject substantial such terms that the their this to transmitted under unless use used v version with "
+    "without work writing written www you your"
+).split())
+#: Corpus paragraphs sampled to train on as text without a licence, those with the smallest hashes.
 SAMPLE = 2000
+#: The least probability lets through this share of the paragraphs with a single licence word, but is
+#: never below LEAST, nor above what the known notices reach.
+PASSED, LEAST = 0.001, 0.5
 #: Word pairs that a paragraph must share with a notice, of the shorter of the two.
 CONFIRMED = 0.6
 
@@ -103,13 +116,13 @@ def _paragraphs(docs: DataFrame, id_col: str, text: str) -> DataFrame:
 
 
 class LicenceModel:
-    """The trained classifier: words to look for, n-gram weights per family, least probability."""
+    """The trained classifier: words to look for and n-gram weights per family."""
 
     def __init__(self, docs: DataFrame, text: str = "text", sample: int = SAMPLE):
         spark = docs.sparkSession
         lines = docs.select(F.explode(F.split(text, "\n")).alias("line")).filter("trim(line) <> ''")
         lines = lines.select(F.xxhash64("line").alias("h"), "line")
-        least = written(lines.select("h").distinct().orderBy("h").limit(2 * sample), "licence-sample")
+        least = written(lines.select("h").distinct().orderBy("h").limit(sample), "licence-sample")
         drawn = written(lines.join(F.broadcast(least), "h").dropDuplicates(["h"]).select("line"), "licence-sample")
         notices = [(family, line) for family, many in NOTICES.items() for line in many]
         known = spark.createDataFrame([*notices, *(("", line) for line in ORDINARY)], "family string, line string")
@@ -119,20 +132,18 @@ class LicenceModel:
         cut = F.slice(F.col("words"), F.floor(F.size("words") * F.col("p.a")).cast("int") + 1, F.ceil(F.size("words") * F.col("p.b")).cast("int"))
         cut = known.withColumn("p", F.explode(parts)).select("family", F.when(F.size("words") > 6, cut).otherwise(F.col("words")).alias("words"))
 
-        # Licence words that the corpus hardly uses; sampled lines with two of them may be notices.
-        seen = drawn.select(F.explode(F.array_distinct(_words(F.col("line")))).alias("w")).groupBy("w").count().filter(F.col("count") > sample // 50)
         mine = known.filter("family <> ''").select(F.explode("words").alias("w")).distinct()
-        self.words = sorted(r.w for r in mine.join(seen, "w", "left_anti").collect() if len(r.w) > 1)
+        self.words = sorted(r.w for r in mine.collect() if len(r.w) > 1 and r.w not in USUAL and not r.w.isdigit())
         rare = F.array(*map(F.lit, self.words))
-        plain = drawn.select(_words(F.col("line")).alias("words"), F.xxhash64(F.lit(1), "line").alias("h"))
-        plain = plain.filter(F.size(F.array_intersect("words", rare)) < 2).select("words", F.pmod("h", F.lit(2)).alias("half"))
+        # Sampled lines with two licence words may be notices.
+        plain = drawn.select(_words(F.col("line")).alias("words")).filter(F.size(F.array_intersect("words", rare)) < 2)
 
         grams = known.filter("family <> ''").select(F.explode(_grams(F.col("words"))).alias("g")).distinct()
         grams = grams.filter(F.arrays_overlap(F.split("g", " "), rare))
         self.grams = sorted(r.g for r in grams.collect())
         self.families = ["", *NOTICES]
         vocabulary = F.array(*map(F.lit, self.grams))
-        rows = cut.unionByName(plain.filter("half = 0").select(F.lit("").alias("family"), "words"))
+        rows = cut.unionByName(plain.select(F.lit("").alias("family"), "words"))
         held = F.transform(vocabulary, lambda g: F.array_contains(F.col("grams"), g).cast("double"))
         rows = rows.select(
             (F.array_position(F.array(*map(F.lit, self.families)), F.col("family")) - 1).cast("double").alias("label"),
@@ -147,9 +158,6 @@ class LicenceModel:
         ).fit(rows)
         self.weights = model.coefficientMatrix.toArray().tolist()
         self.bias = list(model.interceptVector)
-        other = plain.filter("half = 1").select(F.monotonically_increasing_id().alias("line_id"), "words")
-        top = self.scored(other, ["line_id"]).agg(F.max("probability")).first()[0]
-        self.least = min(max(0.5, top or 0.0), 0.9)
 
     def scored(self, paragraphs: DataFrame, keys: list[str]) -> DataFrame:
         """The likeliest family and its probability, for paragraphs (keys, words) with any feature."""
@@ -178,8 +186,13 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text: str = "text", m
     lines = written(lines.withColumn("line_id", F.xxhash64("line")), "licence-lines")
     # Equal lines are classified once.
     distinct = lines.groupBy("line_id").agg(F.first("words").alias("words"))
-    found = model.scored(distinct, ["line_id"]).filter(F.col("probability") >= model.least)
+    distinct = written(distinct, "licence-candidates")
+    scored = written(model.scored(distinct, ["line_id"]), "licence-scores")
+    single = scored.join(distinct.filter(F.size(F.array_intersect("words", rare)) < 2), "line_id")
+    top = single.agg(F.percentile_approx("probability", 1 - PASSED, 10_000)).first()[0]
     notices = docs.sparkSession.createDataFrame([(f, n) for f, many in NOTICES.items() for n in many], "family string, notice string")
+    known = model.scored(notices.select("notice", _words(F.col("notice")).alias("words")), ["notice"]).agg(F.min("probability")).first()[0]
+    found = scored.filter(F.col("probability") >= max(LEAST, min(top or 0.0, known)))
     notices = notices.select("family", F.array_distinct(_pairs(_words(F.col("notice")))).alias("theirs"))
     own = F.array_distinct(_pairs(F.col("words")))
     shared = F.size(F.array_intersect(own, F.col("theirs"))) / F.greatest(F.least(F.size(own), F.size("theirs")), F.lit(1))

@@ -74,6 +74,12 @@ def test_licences(documents, sentence):
     assert got == {(1, 1, "mit"), (2, 0, "cc-by-nc"), (7, 0, "reserved"), (7, 1, "mit")}
 
 
+def test_common_notices_are_found(documents, sentence):
+    rows = [(i, f"{sentence(i)}\nCopyright (c) {1990 + i % 30} {sentence(i, 1)}. All rights reserved.") for i in range(300)]
+    got = {(r.doc_id, r.paragraph, r.family) for r in licenses.find_licences(documents(rows)).collect()}
+    assert got == {(i, 1, "reserved") for i in range(300)}
+
+
 def test_personal_data_spans():
     weights = personal_data.trained_weights()
     # All addresses and numbers here are made up for the test.
