@@ -12,7 +12,8 @@ both the question and the answer, the item's last sentence.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -64,12 +65,24 @@ def _parts(text: str, hashes: np.ndarray) -> list[tuple[int, np.ndarray]]:
     return [(n, np.unique(ngram_hashes(x, n))) for n, x in sizes]
 
 
-def build_index(items: list[tuple[int, str]]) -> Index:
-    """Index items (id, text), each with at least one word."""
+def word_rarity(texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray, float]:
+    """Sorted word hashes of all items, the rarity of each word, and the mean length of an item."""
+    held, items, length = Counter(), 0, 0
+    for text in texts:
+        hashes = _hashes(text)
+        held.update(np.unique(hashes).tolist())
+        items, length = items + 1, length + len(hashes)
+    words = np.array(sorted(held), np.uint64)
+    counts = np.array([held[w] for w in words.tolist()])
+    return words, np.log(1 + (items - counts + 0.5) / (counts + 0.5)), length / max(items, 1)
+
+
+def build_index(items: list[tuple[int, str]], rarities: tuple[np.ndarray, np.ndarray, float]) -> Index:
+    """Index items (id, text), each with at least one word; ``rarities`` are those of the whole benchmark."""
     hashed = [_hashes(text) for _, text in items]
-    words, held = np.unique(np.concatenate([np.unique(h) for h in hashed]), return_counts=True)
-    rarity = np.log(1 + (len(items) - held + 0.5) / (held + 0.5))
-    mean = np.mean([len(h) for h in hashed])
+    words = np.unique(np.concatenate(hashed))
+    known, rarity, mean = rarities
+    rarity = rarity[np.searchsorted(known, words)]
     impacts = np.zeros((len(words), -(-len(items) // BLOCK_ITEMS) * BLOCK_ITEMS), np.float32)
     for k, h in enumerate(hashed):
         found, count = np.unique(np.searchsorted(words, h), return_counts=True)
@@ -147,9 +160,10 @@ def find_leaks(
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     runs, found = -(-size // RUN_BYTES), []
     docs = docs.select(F.col(id_col).cast("long"), text)
+    rarities = word_rarity(r.text for r in items.select("text").toLocalIterator())
     for run in range(runs):
         rows = sorted(map(tuple, items.filter(F.pmod(F.xxhash64("text"), F.lit(runs)) == run).collect()), key=str)
-        indexes = [build_index(rows[k : k + INDEX_ITEMS]) for k in range(0, len(rows), INDEX_ITEMS)]
+        indexes = [build_index(rows[k : k + INDEX_ITEMS], rarities) for k in range(0, len(rows), INDEX_ITEMS)]
         shared = docs.sparkSession.sparkContext.broadcast(indexes)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

@@ -115,6 +115,16 @@ def test_benchmark_leaks(spark, documents, sentence):
     assert decontamination.find_leaks(documents(rows), items.filter("item_id > 2")).count() == 0
 
 
+def test_leak_scores_do_not_depend_on_the_slices_of_the_index(spark, documents, sentence, monkeypatch):
+    items = spark.createDataFrame([(i, f"{sentence(i, 20 + i)}? {sentence(i + 1, 12)}.") for i in range(40)], "item_id long, text string")
+    docs = documents([(r.item_id, " ".join(r.text.split()[4:])) for r in items.collect()])
+    scores = []
+    for size in (256, 16):
+        monkeypatch.setattr(decontamination, "INDEX_ITEMS", size)
+        scores.append({(r.doc_id, r.item_id): round(r.score, 4) for r in decontamination.find_leaks(docs, items).collect()})
+    assert len(scores[0]) >= 40 and scores[0] == scores[1]
+
+
 def test_quality_sample_on_held_out_documents(spark, documents, sentence):
     rng = random.Random(5)
     shout = lambda i: " ".join(f"{w.upper()}!!" for w in sentence(i).split())
