@@ -42,7 +42,9 @@ def _text_key(text: str) -> list[Column]:
 
 def _lines(docs: DataFrame, text: str) -> DataFrame:
     """Every line that is not blank: text key and length, position, pattern, leaf, passage (long lines only) and the masked line."""
-    rows = docs.select(*_text_key(text), F.length(text).alias("size"), F.posexplode(F.split(text, "\n")).alias("position", "line"))
+    # The columns of a text come first, or each of its lines would compute them again.
+    rows = docs.select(*_text_key(text), F.length(text).alias("size"), F.split(text, "\n").alias("lines"))
+    rows = rows.select("text_a", "text_b", "size", F.posexplode("lines").alias("position", "line"))
     # From the start of a token only, so that very long tokens cost no more than their length.
     masked = F.regexp_replace(F.trim("line"), r"(?<!\S)[^\s0-9]*+[0-9]\S*", "<*>")
     masked = F.when(F.col("line").rlike("[0-9]"), masked).otherwise(F.trim("line"))
