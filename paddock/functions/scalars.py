@@ -16,9 +16,9 @@ MISSING_TOKEN = "\\N"
 # of day with an optional fraction, and an optional 'Z' or +hh:mm / -hh:mm offset.
 _WALL_CLOCK = (
     r"^(\d{4}-\d{2}-\d{2})"
-    r"(?:[T ](\d{2}:\d{2}:\d{2}(?:\.\d+)?)(?:Z|[+-]\d{2}:\d{2})?)?$"
+    r"(?:[T ](\d{2}:\d{2}:\d{2}(?:\.\d+)?)(?:Z|[+-]\d{2}:\d{2})?)?\z"
 )
-_ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
+_ISO_DATE = r"^\d{4}-\d{2}-\d{2}\z"
 _INTEGER = r"^[+-]?[0-9]+\z"
 _DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paddock.plans import quality, reports, stats, timeseries, warehouse
 from paddock.session import fresh_work_dir
-from paddock.sources.warehouse import load_tables
-from paddock.sources.feeds import read_feed, read_feeds
+from paddock.sources.feeds import read_feed, read_feeds, read_source_files
+from paddock.sources.warehouse import load_tables, replace_table
 
 # The team followed by the single-team series jobs unless another is given: the
 # one team that races in every championship of the feeds.
@@ -300,3 +300,16 @@ def load_star(spark: SparkSession, feeds_dir: str, warehouse_dir: str) -> DataFr
 def star_schema_load(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The daily batch load into a warehouse folder of this run; rows loaded per table."""
     return load_star(spark, feeds_dir, fresh_work_dir(spark, "warehouse"))
+
+
+def load_source_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the warehouse from the feeds' own files and return the report base read back.
+
+    The four CSV feeds and six workbook feeds become the six tables ``fact_table``,
+    ``driver_dim``, ``venue_dim``, ``team_dim``, ``season_dim`` and ``race_event_dim`` of the
+    current database. Each load replaces their contents, so a rerun adds nothing.
+    """
+    star = warehouse.build_star(read_source_files(spark, source_dir))
+    for name, table in star.items():
+        replace_table(table, name)
+    return warehouse.star_view({name: spark.table(name) for name in star})

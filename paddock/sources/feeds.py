@@ -18,6 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paddock.session import fresh_work_dir
+from paddock.sources.warehouse import csv_scan
+from paddock.sources.workbook import read_workbooks
+
 _S, _L, _D = T.StringType(), T.LongType(), T.DoubleType()
 
 
@@ -74,6 +78,11 @@ def feed_path(feeds_dir: str, name: str) -> str:
     return f"{feeds_dir.rstrip('/')}/{name}.parquet"
 
 
+def feed_folder(source_dir: str, name: str) -> str:
+    """Folder of one feed's source files."""
+    return f"{source_dir.rstrip('/')}/{name}"
+
+
 def read_feed(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
     """Read one feed whole, with its declared schema."""
     return spark.read.schema(FEED_SCHEMAS[name]).parquet(feed_path(feeds_dir, name))
@@ -84,6 +93,22 @@ def read_feeds(spark: SparkSession, feeds_dir: str, names=ALL_FEEDS) -> dict[str
     return {n: read_feed(spark, feeds_dir, n) for n in names}
 
 
+def read_source_files(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The ten feeds as they arrive, each in its own folder of ``source_dir``.
+
+    The results feed is headed CSV and the event feed ``.xlsx`` workbooks. A feed may fill
+    several files; ``src_order`` is taken from their names and the rows' places in them.
+    Every feed is parsed once and kept as Parquet for the run, since the builders read some
+    of them several times.
+    """
+    staged = fresh_work_dir(spark, "source-files")
+    for name in ALL_FEEDS:
+        read = csv_scan if name in RESULTS_FEED else read_workbooks
+        rows = read(spark, feed_folder(source_dir, name), FEED_SCHEMAS[name], position="src_order")
+        rows.write.parquet(feed_path(staged, name))
+    return read_feeds(spark, staged)
+
+
 def table_scan(spark: SparkSession, name_or_path: str) -> DataFrame:
     """Read a whole warehouse table, by catalog name or by Parquet path."""
     if "/" in name_or_path:
