@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans import quality, reports, stats, timeseries, warehouse
+from paddock.plans import crosswalk, quality, reports, stats, timeseries, warehouse
 from paddock.session import fresh_work_dir
 from paddock.sources.feeds import read_feed, read_feeds, read_source_files
 from paddock.sources.warehouse import load_tables, replace_table
@@ -125,6 +125,14 @@ def weekend_coverage(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return quality.weekend_coverage(f["season_races"], f["races"])
 
 
+def feed_crosswalk(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return crosswalk.feed_crosswalk(read_feeds(spark, feeds_dir))
+
+
+def championship_standings(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return crosswalk.championship_standings(read_feeds(spark, feeds_dir))
+
+
 def late_delivery_profile(spark: SparkSession, feeds_dir: str) -> DataFrame:
     f = read_feeds(spark, feeds_dir, ("results", "races"))
     return quality.late_delivery_profile(f["results"], f["races"])
