@@ -1,47 +1,41 @@
 """Running team points per calendar month, kept current from the results stream.
 
-The results stream is reduced to the current version of every result (see
-``latest_versions_stream``). After each micro-batch only the (team, month) cells
-the batch touched -- through a new version or through the version it replaced --
-are recomputed from the current results and appended to a change log keyed by
-batch id; a cell whose results all moved away gets a tombstone. The current
-table is the latest entry per cell, so a late amendment corrects an old month.
+Every result that counts is kept with the team and month it was counted for. A batch takes
+back what the versions it replaces had added and adds the new versions, so an amendment or a
+late row corrects an old month, and only the months it touches are rewritten.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from paddock.functions.scalars import iso_date
-from paddock.sources.feeds import FEED_SCHEMAS
-from paddock.streaming.ingest import current_versions, latest_versions_stream
+from paddock.functions.scalars import iso_date, month_start
+from paddock.streaming.buckets import BucketTable
+from paddock.streaming.ingest import latest_results_stream
 
+_CELLS = T.StructType([
+    T.StructField("name", T.StringType()), T.StructField("month", T.DateType()),
+    T.StructField("points", T.DoubleType()), T.StructField("results", T.LongType()),
+])
 
-def team_month_points(
-    results: DataFrame, races: DataFrame, constructors: DataFrame, only: DataFrame | None = None
-) -> DataFrame:
-    """Points per constructor name and month of the race date (inner joins).
 
-    ``only`` -- (name, month) cells -- restricts the result to those cells; the
-    restriction is a semi-join before the aggregation, so only the rows of those
-    cells are shuffled and summed.
-    """
-    r = races.select(F.col("raceId").alias("__race"), F.trunc(iso_date("date"), "month").alias("month"))
-    c = constructors.select(F.col("constructorId").alias("__cid"), "name")
-    rows = results.join(r, results["raceId"] == r["__race"], "inner").join(
-        c, results["constructorId"] == c["__cid"], "inner"
-    )
-    if only is not None:
-        rows = rows.join(only, ["name", "month"], "left_semi")
-    return rows.groupBy("name", "month").agg(F.sum("points").alias("points"))
+def _cells(spark: SparkSession, state_dir: str) -> BucketTable:
+    return BucketTable(spark, f"{state_dir}/team_month_points", _CELLS, F.coalesce(F.year("month"), F.lit(0)))
+
 
+def points_counted(results: DataFrame, races: DataFrame, constructors: DataFrame, sign: int = 1) -> DataFrame:
+    """Points and number of results per constructor name and month of the race date, times ``sign``.
 
-def _cells(rows: DataFrame, races: DataFrame, constructors: DataFrame) -> DataFrame:
-    r = races.select(F.col("raceId").alias("__race"), F.trunc(iso_date("date"), "month").alias("month"))
-    c = constructors.select(F.col("constructorId").alias("__cid"), "name")
-    return (rows.join(r, rows["raceId"] == r["__race"], "inner")
-            .join(c, rows["constructorId"] == c["__cid"], "inner").select("name", "month").distinct())
+    Results of an unknown race or constructor do not count.
+    """
+    months = races.select("raceId", month_start(iso_date("date")).alias("month"))
+    names = constructors.select("constructorId", "name")
+    return (
+        results.join(months, "raceId").join(names, "constructorId").groupBy("name", "month")
+        .agg((F.sum("points") * sign).alias("points"), (F.count("*") * sign).alias("results"))
+    )
 
 
 def team_month_points_stream(
@@ -52,33 +46,26 @@ def team_month_points_stream(
     state_dir: str,
     checkpoint_path: str,
 ) -> None:
-    """Process newly landed results files and update the affected (team, month) cells."""
-    schema = FEED_SCHEMAS["results"]
-    changes = f"{state_dir}/results_current"
-    cells_log = f"{state_dir}/team_month_points"
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        history = spark.read.parquet(changes)
-        previous = history.filter(F.col("batch_id") < batch_id).join(
-            batch.select(F.col("resultId").alias("__rid")).distinct(), F.col("resultId") == F.col("__rid"), "inner"
-        )
-        touched = _cells(batch, races, constructors).unionByName(_cells(previous, races, constructors)).distinct()
-        current = current_versions(spark, changes, schema)
-        fresh = team_month_points(current, races, constructors, only=touched)
-        updated = touched.join(fresh, ["name", "month"], "left").select(
-            "name", "month", "points", F.col("points").isNull().alias("removed")
-        )
-        updated.write.mode("overwrite").parquet(f"{cells_log}/batch_id={batch_id}")
-
-    latest_versions_stream(spark, landing_dir, schema, changes, checkpoint_path, on_batch=on_batch)
+    """Process newly landed results files and update the (team, month) cells they affect.
+
+    ``races`` and ``constructors`` must stay as they are for the life of the table: a change
+    to them needs a new one.
+    """
+    cells = _cells(spark, state_dir)
+
+    def update(replaced: DataFrame, current: DataFrame, batch_id: int) -> None:
+        change = points_counted(current, races, constructors).unionByName(points_counted(replaced, races, constructors, -1)).persist()
+        try:
+            years = cells.touched(change)
+            total = cells.read(years, before=batch_id).unionByName(change).groupBy("name", "month")
+            summed = total.agg(F.sum("points").alias("points"), F.sum("results").alias("results"))
+            cells.replace(batch_id, years, summed.filter("results > 0"))
+        finally:
+            change.unpersist()
+
+    latest_results_stream(spark, landing_dir, f"{state_dir}/results_current", checkpoint_path, on_batch=update)
 
 
 def current_team_month_points(spark: SparkSession, state_dir: str) -> DataFrame:
     """The current (name, month, points) table."""
-    log = spark.read.parquet(f"{state_dir}/team_month_points")
-    latest = F.max_by(F.struct("points", "removed"), F.col("batch_id")).alias("v")
-    return (
-        log.groupBy("name", "month").agg(latest)
-        .filter(~F.col("v.removed"))
-        .select("name", F.col("month").cast("date"), F.col("v.points").cast("double").alias("points"))
-    )
+    return _cells(spark, state_dir).read().select("name", "month", "points")
