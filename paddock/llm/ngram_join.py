@@ -13,9 +13,10 @@ two linked texts must share one within their first few (the prefix). The job
 5. joins links to groups.
 
 Inside a group only connectedness matters. So each text is first compared with one
-text per shingle, the one with the smallest fingerprint, and all other pairs are
-compared only where this left two texts in different groups. A group of thousands of
-copies thus costs a few comparisons per copy, and no link between groups is lost.
+text per shingle, the first of its holders in one of a few orders, then in a few turns with one
+member of every other group it may belong to, and all other pairs are compared only where
+this left two texts in different groups. A group of thousands of copies thus costs a few
+comparisons per copy, and no link between groups is lost.
 
 Texts with equal sets count as one throughout. Sets and shingles are identified by
 64-bit hashes.
@@ -30,9 +31,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.tables import connected_components, small_side, written
+from paddock.llm.tables import connected_components, intermediates, small_side, written
 from paddock.llm.words import mix, ngram_hashes, shingle_sets, span_hashes, text_blocks, word_spans
 
+#: Orders by which shingles choose their first text, so that a text meets several of a large group.
+LEADERS = 4
+#: Turns in which a text meets one member of each other group, before all that are still apart meet.
+TURNS = 3
 #: The sketch of a set, 64 bits a column.
 BITS = [f"bits{i}" for i in range(8)]
 #: Hash buckets of the table of shingle counts that a task sends in one row.
@@ -204,64 +209,99 @@ def near_duplicate_groups(
     shingles and form groups of their own; so do documents without an id, whose
     component_id is null. Repeated rows are returned as often as they occur.
     """
-    spark = docs.sparkSession
-    summary = written(document_sets(docs, id_col, text, n), "ngram-sets")
+    with intermediates():
+        summary = written(document_sets(docs, id_col, text, n), "ngram-sets", keep=True)
+        named = written(_named_sets(docs, summary, id_col, text, n, percent), "ngram-components", keep=True)
+    return summary.join(named, "set_id", "left").select(
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
+    )
+
+
+def _named_sets(docs: DataFrame, summary: DataFrame, id_col: str, text: str, n: int, percent: int) -> DataFrame:
+    """Per distinct set the smallest document id in its group: set_id, component_id."""
     members = summary.filter("set_id is not null and doc_id is not null").groupBy("set_id")
     members = written(
         members.agg(F.min("doc_id").alias("least_id"), F.max("n_shingles").alias("size"), *(F.max(b).alias(b) for b in BITS)),
         "ngram-members",
     )
 
-    counts = spark.sparkContext.broadcast(shingle_counts(docs, text, n))
+    counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, text, n))
     has_id = docs.filter(F.col(id_col).isNotNull())
     prefixes = _prefixes(has_id, text, n, percent, counts)
     by_shingle = "over (partition by shingle)"
     shared = written(
         prefixes.selectExpr(
-            "*", f"min(struct(set_id, place)) {by_shingle} as least", f"max(set_id) {by_shingle} as greatest"
+            "*",
+            f"min_by(struct(set_id, place), xxhash64(set_id, pmod(shingle, {LEADERS}))) {by_shingle} as lead",
+            f"min(set_id) {by_shingle} < max(set_id) {by_shingle} as several",
         )
-        .filter("least.set_id < greatest")
-        .selectExpr("shingle", "set_id", "place", "least.set_id as other", "least.place as other_place"),
+        .filter("several")
+        .selectExpr("shingle", "set_id", "place", "lead.set_id as other", "lead.place as other_place"),
         "ngram-prefixes",
     )
 
     pairs = shared.filter("set_id <> other").filter(_may_link(percent))
     pairs = written(pairs.select(F.col("set_id").alias("a"), F.col("other").alias("b")).distinct(), "ngram-pairs")
-    links = _links(docs, pairs, members, id_col, text, n, percent)
-    groups = connected_components(links)
+    groups = connected_components(_links(docs, pairs, members, id_col, text, n, percent))
+
+    # Texts may be linked though neither is linked with the first text of a shingle they share.
+    # In the first turns each text meets one member of every other group at its shingles, which
+    # joins most of what belongs together; in the last one, all pairs that are still apart meet.
+    turn = 0
+    while True:
+        pairs = written(_apart(shared, groups, members, percent, turn), "ngram-pairs")
+        joined = None if pairs.isEmpty() else _links(docs, pairs, members, id_col, text, n, percent)
+        found = joined is not None and not joined.isEmpty()
+        if found:
+            groups = _merged(groups, joined)
+        if turn is None:
+            break
+        turn = turn + 1 if found and turn < TURNS else None
+
+    named = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+        "component", F.coalesce("component", "set_id")
+    )
+    least = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
+    return named.join(least, "component").select("set_id", "component_id")
+
 
-    # Pairs that the first comparisons left apart: texts outside the group of their shingle's
-    # first text, with every text that holds the shingle and is in another group.
-    group_of = small_side(written(groups, "ngram-groups"))
+def _apart(shared: DataFrame, groups: DataFrame, members: DataFrame, percent: int, turn: int | None) -> DataFrame:
+    """Pairs of texts with a common shingle that are in different groups and may be linked.
+
+    Texts in the group of their shingle's first text meet those outside it only. Without a
+    ``turn`` all pairs come, with one a text meets a single member of each other group.
+    """
+    group_of = small_side(groups)
     placed = shared.join(group_of.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id")
     )
     placed = placed.join(members.drop("least_id"), "set_id")
     lead = group_of.select(F.col("node").alias("other"), F.col("component").alias("lead"))
     apart = placed.join(lead, "other", "left").filter("component <> coalesce(lead, other)")
-    rest = placed.select(
-        "shingle", *(F.col(c).alias(f"other_{c}") for c in ["set_id", "component", "size", *BITS]), F.col("place").alias("there")
-    )
+    held = F.struct(*(F.col(c).alias(f"other_{c}") for c in ["set_id", "component", "size", *BITS]), F.col("place").alias("there"))
+    rest = placed.join(apart.select("shingle").distinct(), "shingle", "left_semi")
+    if turn is None:
+        rest = rest.select("shingle", held.alias("held"))
+    else:
+        rest = rest.groupBy("shingle", "component").agg(F.min_by(held, F.xxhash64("set_id", F.lit(turn))).alias("held")).drop("component")
     rest = (
         apart.drop("other_place")
-        .join(rest, "shingle")
+        .join(rest.select("shingle", "held.*"), "shingle")
         .filter("component <> other_component and other_set_id <> other")
         .filter(_may_link(percent, "there") & _sketches_allow(percent))
-        .select(F.col("set_id").alias("a"), F.col("other_set_id").alias("b"))
     )
-    rest = written(rest.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "ngram-pairs")
-    if not rest.isEmpty():
-        more = _links(docs, rest, members, id_col, text, n, percent)
-        groups = connected_components(links.unionByName(more))
+    return rest.select(F.greatest("set_id", "other_set_id").alias("a"), F.least("set_id", "other_set_id").alias("b")).distinct()
 
-    named = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
-        "component", F.coalesce("component", "set_id")
-    )
-    least = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    named = named.join(least, "component").select("set_id", "component_id")
-    return summary.join(named, "set_id", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
-    )
+
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups (node, component) after more links, of which one between two groups is as good as many."""
+    ends = links
+    for end in ("a", "b"):
+        known = groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group"))
+        ends = ends.join(known, end, "left").withColumn(end, F.coalesce(f"{end}_group", end))
+    joined = connected_components(ends.select("a", "b").distinct())
+    moved = groups.join(joined.toDF("component", "into"), "component", "left").select("node", F.coalesce("into", "component").alias("component"))
+    return written(moved.unionByName(joined.join(groups, "node", "left_anti")), "ngram-groups")
 
 
 def _links(
@@ -281,9 +321,11 @@ def one_per_group(docs: DataFrame, id_col: str = "doc_id", text: str = "text", n
 
     Documents without an id stay; of rows that repeat an id, all stay or none.
     """
-    groups = near_duplicate_groups(docs, id_col, text, n, percent)
-    others = groups.filter("component_id < doc_id").select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(small_side(written(others, "ngram-dropped")), id_col, "left_anti").select(docs.columns)
+    with intermediates():
+        groups = near_duplicate_groups(docs, id_col, text, n, percent)
+        others = groups.filter("component_id < doc_id").select(F.col("doc_id").alias(id_col)).distinct()
+        others = small_side(written(others, "ngram-dropped", keep=True))
+    return docs.join(others, id_col, "left_anti").select(docs.columns)
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,14 +15,36 @@ from paddock.session import fresh_work_dir
 BROADCAST_ROWS = 1_000_000
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+#: Folders of the intermediate tables written so far, one list for each open ``intermediates``.
+_folders: list[list[str]] = []
+
+
+@contextmanager
+def intermediates() -> Iterator[None]:
+    """Delete the tables that ``written`` makes inside, except those it is told to keep.
+
+    Kept tables are left to an enclosing ``intermediates``, if there is one.
+    """
+    _folders.append([])
+    try:
+        yield
+    finally:
+        for folder in _folders.pop():
+            store, path = fs.FileSystem.from_uri(folder)
+            store.delete_dir(path)
+
+
+def written(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
 
     The rows then survive lost executors and are not computed again.
     """
-    path = f"{fresh_work_dir(df.sparkSession, name)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    folder = fresh_work_dir(df.sparkSession, name)
+    open_lists = _folders[:-1] if keep else _folders
+    if open_lists:
+        open_lists[-1].append(folder)
+    df.write.parquet(f"{folder}/rows")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
 
 
 def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:

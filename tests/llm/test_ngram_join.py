@@ -5,7 +5,9 @@ import re
 
 import pytest
 
+from paddock.llm import ngram_join
 from paddock.llm.ngram_join import near_duplicate_groups, one_per_group, shingle_counts
+from paddock.llm.tables import connected_components
 
 
 def shingles(text):
@@ -37,6 +39,21 @@ def test_groups_equal_brute_force(documents, sentence):
     assert kept == {c for _, _, c in got}
 
 
+def test_links_stay_few_in_a_large_group(documents, sentence, monkeypatch):
+    seen = []
+    monkeypatch.setattr(ngram_join, "connected_components", lambda links: seen.append(links.count()) or connected_components(links))
+    rows, words = [], sentence(4, 110).split()
+    for i in range(500):
+        # Made-up edits of one text: those with one edit are near each other, those with two are near a few.
+        copy = list(words)
+        for k in range(1 + i % 2):
+            copy[(i * (7 + 13 * k) + k * 50) % 110] = f"edit{i}x{k}"
+        rows.append((i, " ".join(copy)))
+    got = sorted(map(tuple, near_duplicate_groups(documents(rows)).collect()))
+    assert got == brute_force(rows)
+    assert sum(seen) < 10 * len(rows)
+
+
 @pytest.mark.parametrize("rows", [[], [(None, "a b c d e f"), (1, "a b c d e f"), (1, "a b c d e f")]])
 def test_empty_and_repeated(documents, rows):
     got = near_duplicate_groups(documents(rows)).collect()
