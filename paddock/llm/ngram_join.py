@@ -13,7 +13,7 @@ two linked texts must share one within their first few (the prefix). The job
 5. joins links to groups.
 
 Inside a group only connectedness matters. So each text is first compared with one
-text per shingle, the first of its holders in one of a few orders, then in a few turns with one
+text per shingle, the first of its holders in one of a few orders, then with one
 member of every other group it may belong to, and all other pairs are compared only where
 this left two texts in different groups. A group of thousands of copies thus costs a few
 comparisons per copy, and no link between groups is lost.
@@ -36,8 +36,6 @@ from paddock.llm.words import mix, ngram_hashes, shingle_sets, span_hashes, text
 
 #: Orders by which shingles choose their first text, so that a text meets several of a large group.
 LEADERS = 4
-#: Turns in which a text meets one member of each other group, before all that are still apart meet.
-TURNS = 3
 #: The sketch of a set, 64 bits a column.
 BITS = [f"bits{i}" for i in range(8)]
 #: Hash buckets of the table of shingle counts that a task sends in one row.
@@ -149,11 +147,11 @@ def _prefixes(docs: DataFrame, text: str, n: int, percent: int, counts) -> DataF
     return docs.select(text).mapInArrow(emit, "shingle long, set_id long, place long")
 
 
-def _may_link(percent: int, there: str = "other_place") -> F.Column:
+def _may_link(percent: int) -> F.Column:
     """Whether two sets can still share enough after the positions of a shingle they have in common."""
     position, size = (lambda c: F.shiftright(c, 32)), (lambda c: F.col(c).bitwiseAND(0xFFFFFFFF))
-    left = F.least(size("place") - position("place"), size(there) - position(there))
-    return (100 + percent) * left >= percent * (size("place") + size(there))
+    left = F.least(size("place") - position("place"), size("other_place") - position("other_place"))
+    return (100 + percent) * left >= percent * (size("place") + size("other_place"))
 
 
 def _sketches_allow(percent: int) -> F.Column:
@@ -245,18 +243,14 @@ def _named_sets(docs: DataFrame, summary: DataFrame, id_col: str, text: str, n:
     groups = connected_components(_links(docs, pairs, members, id_col, text, n, percent))
 
     # Texts may be linked though neither is linked with the first text of a shingle they share.
-    # In the first turns each text meets one member of every other group at its shingles, which
-    # joins most of what belongs together; in the last one, all pairs that are still apart meet.
-    turn = 0
-    while True:
-        pairs = written(_apart(shared, groups, members, percent, turn), "ngram-pairs")
-        joined = None if pairs.isEmpty() else _links(docs, pairs, members, id_col, text, n, percent)
-        found = joined is not None and not joined.isEmpty()
-        if found:
-            groups = _merged(groups, joined)
-        if turn is None:
-            break
-        turn = turn + 1 if found and turn < TURNS else None
+    # First each text meets one member of every other group at its shingles, which joins most
+    # of what belongs together; then all pairs that are still apart meet.
+    for full in (False, True):
+        pairs = written(_apart(shared, groups, members, percent, full), "ngram-pairs")
+        if not pairs.isEmpty():
+            joined = _links(docs, pairs, members, id_col, text, n, percent)
+            if not joined.isEmpty():
+                groups = _merged(groups, joined)
 
     named = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id")
@@ -265,32 +259,33 @@ def _named_sets(docs: DataFrame, summary: DataFrame, id_col: str, text: str, n:
     return named.join(least, "component").select("set_id", "component_id")
 
 
-def _apart(shared: DataFrame, groups: DataFrame, members: DataFrame, percent: int, turn: int | None) -> DataFrame:
+def _apart(shared: DataFrame, groups: DataFrame, members: DataFrame, percent: int, full: bool) -> DataFrame:
     """Pairs of texts with a common shingle that are in different groups and may be linked.
 
-    Texts in the group of their shingle's first text meet those outside it only. Without a
-    ``turn`` all pairs come, with one a text meets a single member of each other group.
+    Texts in the group of their shingle's first text meet those outside it only. Unless
+    ``full``, a text meets a single member of each other group.
     """
     group_of = small_side(groups)
     placed = shared.join(group_of.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id")
     )
-    placed = placed.join(members.drop("least_id"), "set_id")
     lead = group_of.select(F.col("node").alias("other"), F.col("component").alias("lead"))
-    apart = placed.join(lead, "other", "left").filter("component <> coalesce(lead, other)")
-    held = F.struct(*(F.col(c).alias(f"other_{c}") for c in ["set_id", "component", "size", *BITS]), F.col("place").alias("there"))
-    rest = placed.join(apart.select("shingle").distinct(), "shingle", "left_semi")
-    if turn is None:
-        rest = rest.select("shingle", held.alias("held"))
+    apart = placed.join(lead, "other", "left").filter("component <> coalesce(lead, other)").drop("lead")
+    apart = written(apart, "ngram-apart")
+    held = ["set_id", "component", "place"]
+    rest = placed.join(small_side(written(apart.select("shingle").distinct(), "ngram-open")), "shingle", "left_semi").select("shingle", *held)
+    if full:
+        # All holders meet, so sketches go along to leave out most pairs at once.
+        sketches, held = members.drop("least_id"), [*held, "size", *BITS]
+        apart, rest = apart.join(sketches, "set_id"), rest.join(sketches, "set_id")
+        allowed = _may_link(percent) & _sketches_allow(percent)
     else:
-        rest = rest.groupBy("shingle", "component").agg(F.min_by(held, F.xxhash64("set_id", F.lit(turn))).alias("held")).drop("component")
-    rest = (
-        apart.drop("other_place")
-        .join(rest.select("shingle", "held.*"), "shingle")
-        .filter("component <> other_component and other_set_id <> other")
-        .filter(_may_link(percent, "there") & _sketches_allow(percent))
-    )
-    return rest.select(F.greatest("set_id", "other_set_id").alias("a"), F.least("set_id", "other_set_id").alias("b")).distinct()
+        one = F.min_by(F.struct("set_id", "place"), F.xxhash64("set_id", "shingle")).alias("one")
+        rest = rest.groupBy("shingle", "component").agg(one).select("shingle", "component", "one.*")
+        allowed = _may_link(percent)
+    rest = rest.select("shingle", *(F.col(c).alias(f"other_{c}") for c in held))
+    pairs = apart.drop("other_place").join(rest, "shingle").filter("component <> other_component and other_set_id <> other").filter(allowed)
+    return pairs.select(F.greatest("set_id", "other_set_id").alias("a"), F.least("set_id", "other_set_id").alias("b")).distinct()
 
 
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
