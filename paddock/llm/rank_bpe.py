@@ -26,7 +26,7 @@ from paddock.llm.words import text_blocks
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 4 << 20
 #: Characters of pieces that a worker remembers.
-MEMORY_CHARS = 4_000_000
+MEMORY_CHARS = 8_000_000
 #: Longer pieces are first cut where two bytes never stand together inside a token.
 LONG_PIECE = 1000
 
