@@ -89,6 +89,29 @@ def composite_join(
     return left_join_spread(lx, ry, lk, rk)
 
 
+def _widths() -> Column:
+    """Widths of calendar blocks as powers of two; the widest exceeds all dates that Spark knows."""
+    return F.sequence(F.lit(0), F.lit(22))
+
+
+def _shift(number: Column, width: Column) -> Column:
+    return F.call_function("shiftright", number, width)
+
+
+def _filling_blocks(first_day: Column, last_day: Column) -> Column:
+    """The fewest aligned blocks (width, number) that together hold exactly these days."""
+
+    def edges(width: Column) -> Column:
+        # Whole blocks of this width inside the interval. One at an odd start, or before an odd
+        # end, has no partner for the next width and is taken here.
+        start, end = -_shift(-F.unix_date(first_day), width), _shift(F.unix_date(last_day) + 1, width)
+        odd = lambda n: (start < end) & (n.bitwiseAND(F.lit(1)) == 1)
+        block = lambda n: F.struct(width.alias("width"), n.alias("number"))
+        return F.array_compact(F.array(F.when(odd(start), block(start)), F.when(odd(end), block(end - 1))))
+
+    return F.flatten(F.transform(_widths(), edges))
+
+
 def first_range_match(
     intervals: DataFrame,
     points: DataFrame,
@@ -109,11 +132,11 @@ def first_range_match(
     ``_candidates`` (qualifying points, 0 when an end is NULL) and ``_value``
     (``value`` of the first qualifying point, NULL when none).
 
-    The theta join is rewritten as equi-joins: points are pre-aggregated to one row
-    per calendar day (first point and count), which bounds that side by the number
-    of distinct days however many points share a date; each interval is expanded to
-    the days it covers and joined on the day, then folded back per interval row.
-    No nested-loop join, and an interval row is never lost or multiplied.
+    The theta join is rewritten as equi-joins on blocks of the calendar. Blocks are 1, 2,
+    4, ... days wide and start at multiples of their width; an interval is cut into the
+    fewest blocks that fill it exactly (at most two of a width, so 30 for a century), and
+    every block knows its first point and its number of points. No nested-loop join, and
+    an interval row is never lost or multiplied.
     """
     rid = row_key
     ws, we = f"{out_prefix}_start", f"{out_prefix}_end"
@@ -127,23 +150,27 @@ def first_range_match(
         F.date_add(F.col(ws).cast("date"), 1)
     )
     last_day = F.col(we).cast("date")
-    days = iv.select(
+    blocks = iv.select(
         rid,
-        F.explode_outer(
-            F.when(first_day <= last_day, F.sequence(first_day, last_day, F.expr("interval 1 day")))
-        ).alias("__day"),
+        F.explode_outer(F.when(first_day <= last_day, _filling_blocks(first_day, last_day))).alias("__block"),
     )
     per_day = (
         points.filter(F.col(point).isNotNull())
-        .groupBy(F.col(point).alias("__day"))
+        .groupBy(F.unix_date(point).alias("__day"))
         .agg(
             F.min_by(F.struct(F.col(order_by).alias("o"), F.col(value).alias("v")), F.col(order_by)).alias("__first"),
             F.count(F.lit(1)).alias("__n"),
         )
     )
-    # One row per calendar day with a point: bounded by the calendar, not the data.
+    around = F.transform(_widths(), lambda w: F.struct(w.alias("width"), _shift(F.col("__day"), w).alias("number")))
+    per_block = (
+        per_day.select("__first", "__n", F.explode(around).alias("__block"))
+        .groupBy("__block")
+        .agg(F.min_by("__first", "__first.o").alias("__first"), F.sum("__n").alias("__n"))
+    )
+    # About two rows per calendar day with a point: bounded by the calendar, not the data.
     per_row = (
-        days.join(F.broadcast(per_day), "__day", "left")
+        blocks.join(F.broadcast(per_block), "__block", "left")
         .groupBy(rid)
         .agg(
             F.min_by(F.col("__first.v"), F.col("__first.o")).alias(f"{out_prefix}_value"),

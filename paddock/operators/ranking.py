@@ -75,6 +75,23 @@ def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     return left.join(renamed, cond, "left").drop(*[f"__j_{k}" for k in keys])
 
 
+def number_rows(df: DataFrame, order_by: Sequence[str], alias: str = "number") -> DataFrame:
+    """Add ``alias``: 1, 2, 3, ... in ascending order of ``order_by``, whose values are unique.
+
+    Rows are sorted over range partitions and checkpointed with their place in their partition;
+    each partition then adds the number of rows before it.
+    """
+    checkpoint_root(df.sparkSession)
+    placed = df.orderBy(*order_by).withColumn("__place", F.monotonically_increasing_id()).checkpoint(eager=True)
+    part, row = F.shiftright("__place", 33), F.col("__place").bitwiseAND(F.lit((1 << 33) - 1))
+    # One row per partition of the sort.
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy(part.alias("__part")).agg(F.count("*").alias("__n"))
+    offsets = sizes.select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    numbered = placed.withColumn("__part", part).join(F.broadcast(offsets), "__part")
+    return numbered.withColumn(alias, F.col("__offset") + row + 1).drop("__part", "__place", "__offset")
+
+
 def sort_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Ascending sort on ``cols``, NULL last; a range-partitioned (distributed) sort."""
     return df.orderBy(*[F.col(c).asc_nulls_last() for c in cols])

@@ -29,8 +29,10 @@ from pyspark.sql import functions as F
 
 from paddock.functions import distributions as D
 from paddock.operators.cleaning import complete_cases
+from paddock.operators.ranking import number_rows
 from paddock.plans.warehouse import STAR_COLUMNS, Star, star_flatten
 from paddock.session import checkpoint_root
+from paddock.sources.feeds import inline_rows
 
 LABEL = "FinalPosition"
 NUMERIC_FEATURES = (
@@ -122,47 +124,48 @@ def complete_rows(star: Star) -> DataFrame:
     return complete_cases(star_flatten(star))
 
 
-def build_design(star: Star, label: str = LABEL, numeric: Sequence[str] = NUMERIC_FEATURES,
-                 text: Sequence[str] = TEXT_FEATURES) -> Design:
-    """Complete cases, numeric columns passed through, text columns one-hot encoded.
+def _text_cells(rows: DataFrame, text: Sequence[str], *keys: str) -> DataFrame:
+    """One row per text cell: ``keys``, src (number of its column), level (its text)."""
+    cells = F.array(*[F.struct(F.lit(i).alias("src"), F.col(c).cast("string").alias("level")) for i, c in enumerate(text)])
+    return rows.select(*keys, F.inline(cells))
+
+
+def _design_columns(rows: DataFrame, numeric: Sequence[str], text: Sequence[str]) -> DataFrame:
+    """One row per design column: feature, source, level, ones, position, src.
 
     Each text column's levels, sorted by code point, lose their first; every other
     level ``v`` becomes a 0/1 column ``column_v``. Positions: numeric columns first,
     then dummies by source column order and level order.
     """
-    numeric, text = list(numeric), list(text)
-    rows = _checkpoint(complete_rows(star).withColumn("rid", F.monotonically_increasing_id()))
     spark = rows.sparkSession
-    cells = rows.select(
-        "rid",
-        F.explode(F.array(*[F.struct(F.lit(i).alias("src"), F.col(c).cast("string").alias("level"))
-                            for i, c in enumerate(text)])).alias("c"),
-    ).select("rid", "c.src", "c.level")
-    counts = cells.groupBy("src", "level").agg(F.count(F.lit(1)).alias("ones"))
+    counts = _text_cells(rows, text).groupBy("src", "level").agg(F.count(F.lit(1)).alias("ones"))
+    counts = _checkpoint(counts)
     firsts = counts.groupBy("src").agg(F.min("level").alias("__first"))
-    kept = counts.join(firsts, "src").filter(F.col("level") != F.col("__first")).drop("__first")
-    ordered = _checkpoint(kept.orderBy("src", "level"))
-    numbered = ordered.rdd.zipWithIndex().map(
-        lambda t: (t[0]["src"], t[0]["level"], int(t[0]["ones"]), int(t[1]) + len(numeric) + 1)
-    ).toDF("src int, level string, ones long, position int")
-    names = spark.createDataFrame([(i, c) for i, c in enumerate(text)], "src int, source string")
-    dummies = numbered.join(F.broadcast(names), "src").select(
+    kept = counts.join(F.broadcast(firsts), "src").filter(F.col("level") != F.col("__first")).drop("__first")
+    names = inline_rows(spark, list(enumerate(text)), "src int, source string")
+    dummies = number_rows(kept, ["src", "level"]).join(F.broadcast(names), "src").select(
         F.concat(F.col("source"), F.lit("_"), F.col("level")).alias("feature"), "source", "level",
-        "ones", "position", "src",
+        "ones", (F.col("number") + len(numeric)).cast("int").alias("position"), "src",
     )
-    numeric_cols = spark.createDataFrame(
-        [(c, c, None, None, i + 1, -1) for i, c in enumerate(numeric)],
+    numeric_cols = inline_rows(
+        spark, [(c, c, None, None, i + 1, -1) for i, c in enumerate(numeric)],
         "feature string, source string, level string, ones long, position int, src int",
     )
-    columns = _checkpoint(numeric_cols.unionByName(dummies))
-    dummy_cells = cells.join(dummies.select("src", "level", "position"), ["src", "level"], "inner").select(
-        "rid", F.col("position").alias("pos"), F.lit(1.0).alias("value")
-    )
+    return numeric_cols.unionByName(dummies)
+
+
+def build_design(star: Star, label: str = LABEL, numeric: Sequence[str] = NUMERIC_FEATURES,
+                 text: Sequence[str] = TEXT_FEATURES) -> Design:
+    """Complete cases, numeric columns passed through, text columns one-hot encoded (see ``_design_columns``)."""
+    rows = _checkpoint(complete_rows(star).withColumn("rid", F.monotonically_increasing_id()))
+    columns = _checkpoint(_design_columns(rows, numeric, text))
+    dummies = columns.filter("src >= 0").select("src", "level", F.col("position").alias("pos"))
+    dummy_cells = _text_cells(rows, text, "rid").join(dummies, ["src", "level"]).select("rid", "pos", F.lit(1.0).alias("value"))
     numeric_cells = rows.select(
         "rid",
-        F.explode(F.array(*[F.struct(F.lit(i + 1).alias("pos"), F.col(c).cast("double").alias("value"))
-                            for i, c in enumerate(numeric)])).alias("c"),
-    ).select("rid", "c.pos", "c.value").filter(F.col("value") != 0)
+        F.inline(F.array(*[F.struct(F.lit(i + 1).alias("pos"), F.col(c).cast("double").alias("value"))
+                           for i, c in enumerate(numeric)])),
+    ).filter(F.col("value") != 0)
     long = _checkpoint(numeric_cells.unionByName(dummy_cells))
     tot = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(label).cast("double")).alias("s"),
                    F.sum(F.col(label).cast("double") ** 2).alias("q")).first()
@@ -171,7 +174,7 @@ def build_design(star: Star, label: str = LABEL, numeric: Sequence[str] = NUMERI
 
 def design_matrix_encoding(star: Star) -> DataFrame:
     """One row per design column: feature, source, level, ones, position."""
-    return build_design(star).columns
+    return _design_columns(complete_rows(star), NUMERIC_FEATURES, TEXT_FEATURES).drop("src")
 
 
 def _features_at(design: Design, positions: Sequence[int]) -> list[Feature]:

@@ -210,6 +210,15 @@ def driver_names(drivers: DataFrame) -> DataFrame:
     return drivers.select("driverId", full_name("surname", "forename").alias("driver_name"))
 
 
+def constructor_teams(constructors: DataFrame, teams: DataFrame) -> DataFrame:
+    """The team ids whose name is exactly the constructor's: constructorId, TeamId (null if none)."""
+    return left_join_spread(
+        constructors.select("constructorId", F.col("name").alias("__cname")),
+        teams.select(F.col("TeamName").alias("__tname"), "TeamId"),
+        ["__cname"], ["__tname"],
+    ).select("constructorId", "TeamId")
+
+
 def results_side(results: DataFrame, constructors: DataFrame, drivers: DataFrame, teams: DataFrame) -> DataFrame:
     """Results with their constructor's team ids (by exact name) and composed driver name.
 
@@ -217,13 +226,9 @@ def results_side(results: DataFrame, constructors: DataFrame, drivers: DataFrame
     team, so the results are joined on ``constructorId`` only, and AQE may
     broadcast the small mapping instead of shuffling the results by a hot name.
     """
-    constructor_teams = left_join_spread(
-        constructors.select("constructorId", F.col("name").alias("__cname")),
-        teams.select(F.col("TeamName").alias("__tname"), "TeamId"),
-        ["__cname"], ["__tname"],
-    ).select(F.col("constructorId").alias("__cid"), "TeamId")
+    team_ids = constructor_teams(constructors, teams).withColumnRenamed("constructorId", "__cid")
     names = driver_names(drivers).withColumnRenamed("driverId", "__did")
-    out = left_join_spread(results, constructor_teams, ["constructorId"], ["__cid"]).drop("__cid")
+    out = left_join_spread(results, team_ids, ["constructorId"], ["__cid"]).drop("__cid")
     out = left_join_spread(out, names, ["driverId"], ["__did"]).drop("__did")
     return out
 
@@ -248,14 +253,14 @@ def weekend_side(race_sessions: DataFrame, season_races: DataFrame, races: DataF
     return left_join_spread(sessions, wk, ["RaceId"], ["__wk_race"]).drop("__wk_race")
 
 
-def _reconciled(feeds: Feeds, teams: DataFrame) -> DataFrame:
+def _reconciled(feeds: Feeds, teams: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Entries joined to their weekend and results rows, before the fact projection."""
     entries = feeds["session_entries"].select(
         F.col("eventId").alias("__e_event"), F.col("driverId").alias("DriverId"),
         F.col("driver_name").alias("__e_name"), F.col("position").alias("FinalPosition"),
         F.col("grid").alias("GridPosition"), F.col("laps").alias("TotalLaps"),
         F.col("pitstop_count").alias("PitstopCount"), F.col("fastest_lap_time").alias("FastestLapTime"),
-        F.col("status").alias("Status"), F.col("src_order").alias("__e_order"),
+        F.col("status").alias("Status"), F.col("src_order").alias("__e_order"), *keep,
     )
     wk = weekend_side(feeds["race_sessions"], feeds["season_races"], feeds["races"], feeds["race_venues"])
     # Every entry has an eventId, so this join has no NULL-key skew.
@@ -269,16 +274,18 @@ def _reconciled(feeds: Feeds, teams: DataFrame) -> DataFrame:
     return left_join_spread(joined, res, ["matched_raceId", "__e_name"], ["__r_race", "__r_name"])
 
 
-def fact_table(feeds: Feeds, teams: DataFrame | None = None, races_only: bool = False) -> DataFrame:
+def fact_table(feeds: Feeds, teams: DataFrame | None = None, races_only: bool = False,
+               keep: Sequence[str] = ()) -> DataFrame:
     """The 16-column fact: one row per session entry, fanned out only by repeated right keys.
 
     Non-race entries are kept with NULL race, team, venue and season unless
     ``races_only``. Whole cells equal to ``\\N`` become NULL and the columns are
-    cast to the fact schema, cells that do not convert becoming NULL.
+    cast to the fact schema, cells that do not convert becoming NULL. ``keep`` names
+    further columns of the session entries to carry along.
     """
     if teams is None:
         teams = team_dim(feeds["team_positions"])
-    rows = _reconciled(feeds, teams)
+    rows = _reconciled(feeds, teams, keep)
     if races_only:
         rows = rows.filter(F.col("RaceId").isNotNull())
     rows = rows.withColumn("__own_ms", parse_duration(F.nullif(F.col("__r_time"), F.lit(MISSING_TOKEN))))
@@ -307,6 +314,7 @@ def fact_table(feeds: Feeds, teams: DataFrame | None = None, races_only: bool =
         F.col("PitstopCount").cast("long"),
         format_duration(F.col("__total_ms")).alias("ActualTotalRaceTime"),
         clean("Status").alias("Status"),
+        *keep,
     )
 
 

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from paddock.operators.joins import first_range_match, left_join_spread, lookup_join
+from paddock.operators.joins import _filling_blocks, first_range_match, left_join_spread, lookup_join
 
 
 def test_null_keys_are_spread_over_the_shuffle(spark):
@@ -54,3 +54,18 @@ def test_first_range_match_equals_theta_join(spark):
     assert got == {1: (12, 3), 2: (None, 0), 3: (None, 0)}
     plan = first_range_match(iv, pts, "s", "e", "d", "v", "o", "rid")._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan
+
+
+def test_long_intervals_need_few_blocks(spark):
+    days = [(dt.date(1900, 1, 1) + dt.timedelta(days=97 * i), i, (i * 7919) % 1009) for i in range(500)]
+    pts = spark.createDataFrame(days, "d date, v long, o long")
+    spans = [(k, dt.datetime(1890 + k, 1 + k % 12, 3), dt.datetime(1890 + k + k % 101, 5, 1 + k % 28)) for k in range(120)]
+    iv = spark.createDataFrame(spans, "rid long, s timestamp_ntz, e timestamp_ntz")
+    got = {r["rid"]: (r["m_value"], r["m_candidates"]) for r in
+           first_range_match(iv, pts, "s", "e", "d", "v", "o", "rid", pad_days=0, out_prefix="m").collect()}
+    for k, start, end in spans:
+        inside = [(o, v) for d, v, o in days if start <= dt.datetime.combine(d, dt.time()) <= end]
+        assert got[k] == (min(inside)[1] if inside else None, len(inside))
+    first, last = dt.date(1901, 2, 3), dt.date(2001, 2, 2)
+    century = spark.range(1).select(_filling_blocks(F.lit(first), F.lit(last)).alias("b")).first().b
+    assert len(century) <= 30 and sum(2**b.width for b in century) == (last - first).days + 1

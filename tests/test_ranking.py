@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from paddock.operators.ranking import rank_desc
+from paddock.operators.ranking import number_rows, rank_desc
 
 
 def test_missing_values_share_the_last_rank_and_stay_spread(spark):
@@ -18,3 +18,8 @@ def test_missing_values_share_the_last_rank_and_stay_spread(spark):
         assert r["r"] == 1 + (len(own) if r["v"] is None else sum(v > r["v"] for v in own))
     sizes = [r["count"] for r in ranked.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) <= 1000
+
+
+def test_rows_are_numbered_in_order_over_partitions(spark):
+    rows = spark.range(1000).select((F.col("id") * 7919 % 1000).alias("v")).repartition(7)
+    assert [(r.v, r.number) for r in number_rows(rows, ["v"]).orderBy("v").collect()] == [(v, v + 1) for v in range(1000)]
