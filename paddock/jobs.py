@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans import crosswalk, quality, reports, stats, timeseries, warehouse
+from paddock.plans import analysis, crosswalk, quality, reports, stats, timeseries, warehouse
 from paddock.session import fresh_work_dir
 from paddock.sources.feeds import read_feed, read_feeds, read_source_files
 from paddock.sources.warehouse import load_tables, replace_table
@@ -290,9 +290,30 @@ def factor_analysis(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return stats.factor_analysis(_star(spark, feeds_dir))
 
 
+# ------------------------------------------------------------------ results over time
+
+
+def merged_race_records(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return crosswalk.merged_race_records(read_feeds(spark, feeds_dir))
+
+
+def points_as_reported(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir, ("results", "races", "constructors"))
+    return analysis.points_as_reported(f["results"], f["races"], f["constructors"])
+
+
+def session_race_agreement(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir, ("session_entries", "race_sessions", "season_races"))
+    return analysis.session_race_agreement(f["session_entries"], f["race_sessions"], f["season_races"])
+
+
 # ------------------------------------------------------------------ forecasts
 
 
+def fitted_points_forecast(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return timeseries.fitted_forecast(monthly_points_series(spark, feeds_dir))
+
+
 def actual_vs_forecast(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return timeseries.actual_and_forecast(monthly_points_series(spark, feeds_dir))
 

@@ -18,6 +18,7 @@ from pyspark.sql.types import StringType
 
 from paddock.functions.scalars import full_name, integer_text, iso_date, naive_timestamp
 from paddock.plans.warehouse import RACE_SESSION
+from paddock.session import checkpoint_root
 from paddock.streaming.ingest import merge_latest
 
 Feeds = Mapping[str, DataFrame]
@@ -41,9 +42,14 @@ def _block(day: Column) -> Column:
     return F.floor(F.datediff(day, F.lit("1970-01-01").cast("date")) / BLOCK_DAYS)
 
 
+def races_of_weekends(race_sessions: DataFrame) -> DataFrame:
+    """The race sessions, whatever the case and spaces of their description: eventId, weekend."""
+    return race_sessions.filter(_plain("description") == plain_text(RACE_SESSION)).select("eventId", F.col("raceId").alias("weekend"))
+
+
 def race_entries(feeds: Feeds) -> DataFrame:
     """Cars of every weekend's race session: weekend, name, position, driverId, teamId."""
-    sessions = feeds["race_sessions"].filter(_plain("description") == plain_text(RACE_SESSION)).select("eventId", F.col("raceId").alias("weekend"))
+    sessions = races_of_weekends(feeds["race_sessions"])
     entries = feeds["session_entries"].select("eventId", "driver_name", "position", "driverId", "teamId")
     return entries.join(sessions, "eventId").filter("driver_name IS NOT NULL").select(
         "weekend", _plain("driver_name").alias("name"), "position", "driverId", "teamId"
@@ -121,6 +127,44 @@ def feed_crosswalk(feeds: Feeds) -> DataFrame:
     )
 
 
+def merged_race_records(feeds: Feeds) -> DataFrame:
+    """One record per car and race from both feeds, also of cars that only one of them knows.
+
+    An entry and a result are the same car if the crosswalk matches their races and their
+    drivers. position, grid and laps are the entry's, or the result's where it has none;
+    ``conflicts`` names those of the three that both feeds give differently. ``source`` is
+    both, event or results.
+    """
+    checkpoint_root(feeds["results"].sparkSession)
+    links = feed_crosswalk(feeds).select("kind", "event_id", "results_id").checkpoint()
+    linked = lambda kind, event, result: links.filter(F.col("kind") == kind).select(
+        F.col("event_id").alias(event), F.col("results_id").alias(result)
+    )
+    fields = ("position", "grid", "laps")
+    entries = (
+        feeds["session_entries"].join(races_of_weekends(feeds["race_sessions"]), "eventId")
+        .groupBy(F.col("weekend").alias("event_raceId"), F.col("driverId").alias("event_driverId"))
+        .agg(F.min_by(F.struct(*fields), "src_order").alias("e"))
+        .join(linked("race", "event_raceId", "race"), "event_raceId", "left")
+        .join(linked("driver", "event_driverId", "driver"), "event_driverId", "left")
+    )
+    results = merge_latest(None, feeds["results"]).select(
+        F.col("raceId").alias("results_raceId"), "resultId", "points", "driverId",
+        F.struct(integer_text("position").alias("position"), "grid", "laps").alias("r"),
+    )
+    # Entries without a match are spread by their own ids: a full join would send all of them to one task.
+    apart = F.when(F.col("race").isNull() | F.col("driver").isNull(), F.xxhash64("event_raceId", "event_driverId")).otherwise(0)
+    entries = entries.withColumn("entry_part", apart)
+    results = results.withColumn("result_part", F.pmod(F.xxhash64("resultId"), F.lit(1)))
+    same = [F.col("race") == F.col("results_raceId"), F.col("driver") == F.col("driverId"), F.col("entry_part") == F.col("result_part")]
+    source = F.when(F.col("resultId").isNull(), "event").when(F.col("event_raceId").isNull(), "results").otherwise("both")
+    differing = F.array_compact(F.array(*[F.when(F.col(f"e.{f}") != F.col(f"r.{f}"), F.lit(f)) for f in fields]))
+    return entries.join(results, same, "full_outer").select(
+        "event_raceId", "event_driverId", "results_raceId", "resultId", source.alias("source"),
+        *[F.coalesce(f"e.{f}", f"r.{f}").alias(f) for f in fields], "points", F.array_join(differing, ",").alias("conflicts"),
+    )
+
+
 def championship_standings(feeds: Feeds) -> DataFrame:
     """Points and standing of every driver and team after each race of its championship season.
 

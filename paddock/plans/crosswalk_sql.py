@@ -50,6 +50,23 @@ SELECT 'race' AS kind, weekend AS event_id, raceId AS results_id, support FROM m
 UNION ALL {_LINKED.format(kind="driver", event="driverId", result="driverId")}
 UNION ALL {_LINKED.format(kind="team", event="teamId", result="constructorId")}"""
 
+MERGED_RACE_RECORDS_SQL = f"""
+WITH links AS ({FEED_CROSSWALK_SQL}), entries AS (
+  SELECT s.raceId AS event_raceId, e.driverId AS event_driverId, e.position, e.grid, e.laps, a.results_id AS race, b.results_id AS driver
+  FROM session_entries e JOIN race_sessions s USING (eventId)
+  LEFT JOIN links a ON a.kind = 'race' AND a.event_id = s.raceId LEFT JOIN links b ON b.kind = 'driver' AND b.event_id = e.driverId
+  WHERE {_plain("s.description")} = 'race' QUALIFY row_number() OVER (PARTITION BY s.raceId, e.driverId ORDER BY e.src_order) = 1
+), newest AS (
+  SELECT * REPLACE (try_cast(nullif(position, '\\N') AS BIGINT) AS position) FROM results
+  QUALIFY row_number() OVER (PARTITION BY resultId ORDER BY delivered DESC, src_order DESC) = 1
+)
+SELECT event_raceId, event_driverId, r.raceId AS results_raceId, resultId,
+       CASE WHEN resultId IS NULL THEN 'event' WHEN event_raceId IS NULL THEN 'results' ELSE 'both' END AS source,
+       coalesce(e.position, r.position) AS position, coalesce(e.grid, r.grid) AS grid, coalesce(e.laps, r.laps) AS laps, points,
+       concat_ws(',', CASE WHEN e.position <> r.position THEN 'position' END, CASE WHEN e.grid <> r.grid THEN 'grid' END,
+                 CASE WHEN e.laps <> r.laps THEN 'laps' END) AS conflicts
+FROM entries e FULL JOIN newest r ON r.raceId = e.race AND r.driverId = e.driver"""
+
 CHAMPIONSHIP_STANDINGS_SQL = f"""{_MATCHED}, numbered AS (
   SELECT seasonId, raceId, row_number() OVER (PARTITION BY seasonId ORDER BY date, raceId) AS race_number
   FROM (SELECT *, (SELECT min_by(seasonId, src_order) FROM season_races s WHERE s.raceId = weekend) AS seasonId FROM matched) JOIN races USING (raceId)

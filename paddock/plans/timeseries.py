@@ -13,6 +13,8 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -168,6 +170,47 @@ def drift_forecast(series: DataFrame, key: str = "TeamName", h: int = 12, end: s
     return override_forecast(fc, steps)
 
 
+def fit_own_history(values: np.ndarray, max_order: int = 12) -> tuple[int, np.ndarray]:
+    """The autoregression that explains a series best: its order p, and its constant and p weights.
+
+    Every order is fitted by least squares over the same months; the lowest corrected AIC
+    wins, then the lowest order. Orders without a unique solution are left out.
+    """
+    target = values[max_order:]
+    n, scale = len(target), np.abs(values).max() or 1.0
+    lags = [values[max_order - lag : len(values) - lag] for lag in range(1, max_order + 1)]
+    best = (np.inf, 0, np.zeros(1))
+    for p in range(max_order + 1):
+        x = np.column_stack([np.ones(n), *[lag / scale for lag in lags[:p]]])
+        weights, _, rank, _ = np.linalg.lstsq(x, target / scale, rcond=None)
+        if rank <= p:
+            continue
+        rss, k = float(np.sum((target / scale - x @ weights) ** 2)), p + 2
+        # What is left of an exact fit is rounding.
+        score = n * np.log(rss / n) + 2 * k + 2 * k * (k + 1) / (n - k - 1) if rss > 1e-24 * n else -np.inf
+        if score < best[0]:
+            best = (score, p, np.concatenate([weights[:1] * scale, weights[1:]]))
+    return best[1], best[2]
+
+
+def fitted_forecast(series: DataFrame, key: str = "TeamName", h: int = 12, end: str = SERIES_END, steps=(1, 2)) -> DataFrame:
+    """The next ``h`` months of each dense series by the autoregression fitted to it (see ``fit_own_history``).
+
+    Returns key, YearMonth, step, model_order and forecast. Each group is one series: a row per month.
+    """
+
+    def forecast(rows: pd.DataFrame) -> pd.DataFrame:
+        values = rows.sort_values("YearMonth")[VALUE].to_numpy(float)
+        order, weights = fit_own_history(values)
+        known = list(values)
+        for _ in range(h):
+            known.append(weights[0] + sum(w * known[-lag] for lag, w in enumerate(weights[1:], 1)))
+        return pd.DataFrame({key: rows[key].iloc[0], "step": range(1, h + 1), "model_order": order, "forecast": known[-h:]})
+
+    found = series.groupBy(key).applyInPandas(forecast, f"`{key}` string, step int, model_order int, forecast double")
+    return override_forecast(found.select(key, _future(end, F.col("step")).alias("YearMonth"), "step", "model_order", "forecast"), steps)
+
+
 def actual_vs_forecast(actual: DataFrame, forecast: DataFrame, key: str = "TeamName") -> DataFrame:
     """History and prediction as one labelled table: (key, YearMonth, series, value)."""
     a = actual.select(key, "YearMonth", F.lit("actual").alias("series"), F.col(VALUE).cast("double").alias("value"))

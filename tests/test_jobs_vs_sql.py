@@ -8,6 +8,7 @@ import pytest
 
 from conftest import assert_same_rows, duck_frame
 from paddock import jobs
+from paddock.plans import analysis_sql as AS
 from paddock.plans import crosswalk_sql as CS
 from paddock.plans import quality_sql as QS
 from paddock.plans import reports_sql as RS
@@ -17,6 +18,9 @@ from paddock.plans import warehouse_sql as WS
 CASES = {
     "feed_crosswalk": (jobs.feed_crosswalk, CS.FEED_CROSSWALK_SQL),
     "championship_standings": (jobs.championship_standings, CS.CHAMPIONSHIP_STANDINGS_SQL),
+    "merged_race_records": (jobs.merged_race_records, CS.MERGED_RACE_RECORDS_SQL),
+    "points_as_reported": (jobs.points_as_reported, AS.POINTS_AS_REPORTED_SQL),
+    "session_race_agreement": (jobs.session_race_agreement, AS.SESSION_RACE_AGREEMENT_SQL),
     "duration_parse": (jobs.duration_parse, WS.DURATION_PARSE_SQL),
     "schedule_wall_clock": (jobs.schedule_wall_clock, WS.SCHEDULE_WALL_CLOCK_SQL),
     "race_time_reconstruction": (jobs.race_time_reconstruction, WS.RACE_TIME_RECONSTRUCTION_SQL),
