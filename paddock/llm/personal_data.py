@@ -16,6 +16,8 @@ from __future__ import annotations
 import math
 import random
 import re
+import string
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,13 +28,14 @@ from pyspark.sql import functions as F
 KINDS = ("email", "ip", "card", "phone")
 MAX_ATOMS = 16
 
-#: The usual form of each kind.
+#: The usual form of each kind; of an e-mail address from its @ on, see ``_addresses``.
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "email": re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
+_MAILBOX = string.ascii_letters + string.digits + "._%+-"
 _ATOM = re.compile(r"[A-Za-z]+|[0-9]+|\s|[^A-Za-z0-9\s]")
 _WORD = re.compile(r"\S+")
 _TELLING = re.compile("[0-9@]")
@@ -56,15 +59,30 @@ def _holds(kind: str, found: str) -> bool:
         return all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in found.split("."))
     if kind == "card":
         return 12 <= len(digits) <= 19 and luhn(digits)
-    return kind == "email" or 9 <= len(digits) <= 15
+    return 9 <= len(digits) <= 15
+
+
+def _addresses(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of all e-mail addresses, each found from its @ in both directions.
+
+    A search from the left would try every letter of a long word before giving it up.
+    """
+    free = 0
+    for host in PATTERNS["email"].finditer(text):
+        before = text[free : host.start()]
+        name = len(before) - len(before.rstrip(_MAILBOX))
+        # The next name cannot reach over this @, nor into this address if it is one.
+        free = host.start() + 1
+        if name:
+            yield host.start() - name, host.end()
+            free = host.end()
 
 
 def usual_spans(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of all spans in usual form, by start, then in the order of ``KINDS``."""
-    found = []
-    for order, kind in enumerate(KINDS):
-        if kind != "email" or "@" in text:
-            found += [(m.start(), order, m.end()) for m in PATTERNS[kind].finditer(text) if _holds(kind, m[0])]
+    found = [(start, 0, end) for start, end in _addresses(text)]
+    for order, kind in enumerate(KINDS[1:], 1):
+        found += [(m.start(), order, m.end()) for m in PATTERNS[kind].finditer(text) if _holds(kind, m[0])]
     return [(start, end, KINDS[order]) for start, order, end in sorted(found)]
 
 
@@ -215,9 +233,12 @@ def all_spans(text: str, weights: dict[tuple[str, str], float]) -> list[tuple[in
     if not _TELLING.search(text):
         return []
     usual = usual_spans(text)
-    edges, more = [(a, b) for a, b, _ in usual], []
+    starts, reach, more = [a for a, _, _ in usual], [0], []
+    for _, end, _ in usual:
+        reach.append(max(reach[-1], end))
     for start, end, kind in model_spans(text, weights):
-        if not any(a < end and start < b for a, b in edges):
+        # How far the usual spans reach that begin before this one ends.
+        if reach[bisect_left(starts, end)] <= start:
             more.append((start, end, kind, False))
     return sorted([(*s, True) for s in usual] + more, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 

@@ -143,7 +143,7 @@ def stored_members(file) -> dict[str, tuple[int, int]]:
 
 
 def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
-    """Write (page_id, url, html, refers_to) rows as ZIP-packed archives; one row per archive: its path.
+    """Write (page_id, url, html, refers_to) rows as ZIP-packed archives; one row per archive: path, records, bytes.
 
     Null html is an empty payload, a null url an empty address. A task that runs again
     writes a new file; only files in the returned rows belong to the result.
@@ -167,10 +167,11 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
                 archive.write(f"{json.dumps({'id': page_id, 'offset': offset, 'length': length})}\n".encode())
             archive.end_member()
             archive.finish()
+            size = archive.stream.tell()
             archive.stream.close()
-            yield pa.RecordBatch.from_arrays([pa.array([path]), pa.array([len(index)])], ["path", "records"])
+            yield pa.RecordBatch.from_pydict({"path": [path], "records": [len(index)], "bytes": [size]})
 
-    return pages.select("page_id", "url", "html", "refers_to").mapInArrow(write, "path string, records long")
+    return pages.select("page_id", "url", "html", "refers_to").mapInArrow(write, "path string, records long, bytes long")
 
 
 def _parse(record: bytes) -> dict:
@@ -198,7 +199,7 @@ _RECORD = pa.schema(
 
 
 def read_archives(archives: DataFrame, folder: str, range_bytes: int = 4 << 20) -> DataFrame:
-    """The records of the archives listed in ``archives`` (path), read by range from ``folder``'s store.
+    """The records of the archives listed in ``archives`` (path, bytes), read by range from ``folder``'s store.
 
     Returns page_id, url, record_type, refers_to, payload_bytes, payload_digest and payload
     (null for revisits). Archives are read in ranges of about ``range_bytes``, spread over tasks.
@@ -243,7 +244,10 @@ def read_archives(archives: DataFrame, folder: str, range_bytes: int = 4 << 20)
     schema = (
         "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
     )
-    return places.repartition(F.col("path"), F.col("start")).mapInArrow(records, schema)
+    # The list of ranges is small whatever it stands for: the number of tasks follows from the bytes to read.
+    total = archives.agg(F.sum("bytes")).first()[0] or 0
+    tasks = max(archives.sparkSession.sparkContext.defaultParallelism, total // (8 * range_bytes))
+    return places.repartition(tasks, "path", "start").mapInArrow(records, schema)
 
 
 def with_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:

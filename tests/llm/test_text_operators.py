@@ -2,6 +2,8 @@
 
 import os
 import random
+import re
+import time
 
 from tokenizers import Tokenizer
 
@@ -94,6 +96,32 @@ def test_personal_data_spans():
     assert personal_data.all_spans("no numbers here", weights) == []
 
 
+def test_addresses_equal_a_search_from_the_left():
+    mail = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    ip = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    rng = random.Random(5)
+    for _ in range(20_000):
+        text = "".join(rng.choice("ab1@@.._- é") for _ in range(rng.randrange(25)))
+        assert list(personal_data._addresses(text)) == [m.span() for m in mail.finditer(text)]
+        text = "".join(rng.choice("1234...a") for _ in range(rng.randrange(25)))
+        assert [m.span() for m in personal_data.PATTERNS["ip"].finditer(text)] == [m.span() for m in ip.finditer(text)]
+
+
+def test_personal_data_takes_time_in_step_with_the_text():
+    weights = personal_data.trained_weights()
+    # A made-up long word, long number and log.
+    log = "".join(f"10.0.{i % 256}.{i % 199} - call {i % 1000:03d}-555-01{i % 100:02d}\n" for i in range(12_000))
+    for text in ("a" * 1_000_000 + " kim@example.org", "7" * 1_000_000, log):
+        start = time.monotonic()
+        spans = personal_data.all_spans(text, weights)
+        assert time.monotonic() - start < 60
+        assert all(a < b for a, b, *_ in spans)
+    usual = [s for s in spans if s[3]]
+    more = [s for s in spans if not s[3]]
+    assert len(usual) >= 12_000 and more
+    assert not any(u[0] < m[1] and m[0] < u[1] for m in more[:50] for u in usual)
+
+
 def test_personal_data_rows(documents):
     got = {r.doc_id: r.spans for r in personal_data.find_personal_data(documents([(1, "a@b.example"), (2, None), (3, "")])).collect()}
     assert [(s.start, s.end, s.kind) for s in got[1]] == [(0, 11, "email")] and got[2] == got[3] == []
