@@ -47,13 +47,15 @@ def session_race_agreement(session_entries: DataFrame, race_sessions: DataFrame,
     the drivers placed in both. It is undefined for fewer than two such drivers, or if all
     share one rank; undefined comparisons do not count, but their session keeps its row.
     """
+    # Spark takes a few narrow columns of a large file for small and would broadcast every session
+    # and entry through the driver; the merge joins hold no table in memory.
     sessions = race_sessions.select("raceId", "eventId", F.lower(F.trim("description")).alias("session"))
     races = sessions.filter("session = 'race'").select("raceId", F.col("eventId").alias("race"))
-    pairs = sessions.filter("session != 'race'").join(races, "raceId")
+    pairs = sessions.filter("session != 'race'").join(races.hint("merge"), "raceId")
     entries = session_entries.groupBy("eventId", "driverId").agg(F.min_by("position", "src_order").alias("position"))
     entries = entries.filter("position IS NOT NULL")
-    placed = pairs.join(entries.withColumnRenamed("position", "x"), "eventId").join(
-        entries.select(F.col("eventId").alias("race"), "driverId", F.col("position").alias("y")), ["race", "driverId"]
+    placed = pairs.join(entries.withColumnRenamed("position", "x").hint("merge"), "eventId").join(
+        entries.select(F.col("eventId").alias("race"), "driverId", F.col("position").alias("y")).hint("merge"), ["race", "driverId"]
     )
 
     def mean_rank(column: str):
@@ -67,6 +69,6 @@ def session_race_agreement(session_entries: DataFrame, race_sessions: DataFrame,
     agreement = sums.filter("xx > 0 AND yy > 0").select("eventId", "race", (F.col("xy") / F.sqrt(F.col("xx") * F.col("yy"))).alias("agreement"))
     seasons = season_races.groupBy("raceId").agg(F.min_by("seasonId", "src_order").alias("seasonId"))
     return (
-        pairs.join(agreement, ["eventId", "race"], "left").join(seasons, "raceId", "left").groupBy("seasonId", "session")
+        pairs.join(agreement.hint("merge"), ["eventId", "race"], "left").join(seasons.hint("merge"), "raceId", "left").groupBy("seasonId", "session")
         .agg(F.count("agreement").alias("comparisons"), F.avg("agreement").alias("mean_agreement"))
     )
