@@ -72,3 +72,15 @@ def test_fact_plan_has_no_nested_loop_join(star):
     plan = star["fact_table"]._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan
     assert "CartesianProduct" not in plan
+
+
+def test_entries_are_not_shuffled_for_their_results(spark, tiny_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = W.fact_table(read_feeds(spark, tiny_dir))._jdf.queryExecution().executedPlan().toString()
+        keys = [line.split("hashpartitioning(")[1] for line in plan.split("\n") if "hashpartitioning(" in line]
+        assert any("__e_event" in k for k in keys) and not any("__e_name" in k for k in keys)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
