@@ -388,7 +388,8 @@ def star_view(star: Star, fields: Sequence[str] | None = None, dedup: bool = Fal
     """
     names = list(STAR_DIMENSIONS) if fields is None else needed_dimensions(fields)
     out = star["fact_table"].withColumnRenamed("Status", "Status_x")
-    for name in names:
+    # Drivers last: only they add text to every fact, which each later join would shuffle.
+    for name in reversed(names):
         key = STAR_DIMENSIONS[name][0]
         out = left_join_spread(out, _dimension_side(star, name, dedup), [key], [f"__k_{name}"]).drop(f"__k_{name}")
     if fields is None:
