@@ -367,7 +367,8 @@ def _dimension_side(star: Star, name: str, dedup: bool) -> DataFrame:
 def star_flatten(star: Star) -> DataFrame:
     """Inner-join the fact to all five dimensions: 43 columns, orphan facts dropped."""
     out = star["fact_table"].withColumnRenamed("Status", "Status_x")
-    for name, (key, _) in STAR_DIMENSIONS.items():
+    # Drivers last, as in the view: most facts have no more than a driver and are dropped before.
+    for name, (key, _) in reversed(STAR_DIMENSIONS.items()):
         side = _dimension_side(star, name, dedup=False)
         out = out.join(side, out[key] == side[f"__k_{name}"], "inner").drop(f"__k_{name}")
     return out.select(*STAR_COLUMNS)
