@@ -171,8 +171,8 @@ def measure_values_unpivot(star: Star, team: str | None = None, season: str | No
 
 _TEAM_VIEW_FIELDS = ["TeamName", "Description_y", "EndDate", "ScheduledStart", "Country", "IndividualPoints",
                      "FinalPosition", "GridPosition", "PitstopCount"]
-_DRIVER_VIEW_FIELDS = ["TeamName", "Description_y", "DriverName", "Nationality_x", "ScheduledStart", "Country",
-                       "IndividualPoints", "FinalPosition", "GridPosition", "PitstopCount", "FastestLapSpeed"]
+_DRIVER_VIEW_FIELDS = ["DriverName", "Nationality_x", "ScheduledStart", "Country", "IndividualPoints",
+                       "FinalPosition", "GridPosition", "PitstopCount", "FastestLapSpeed"]
 
 
 def _long(rows: DataFrame, report: str, owner: str, member, measures: Sequence[tuple[str, Column]]) -> DataFrame:
@@ -231,7 +231,7 @@ def dashboard_driver_view(star: Star, team: str | None = None, season: str | Non
     The three sheets are grouping sets of one aggregation; its (small) result is
     checkpointed once, then ranked and unpivoted.
     """
-    base = _filter(star_view(star, _DRIVER_VIEW_FIELDS), team, season).select(
+    base = selected_view(star, _DRIVER_VIEW_FIELDS, team, season).select(
         "DriverName", F.col("Nationality_x").alias("Nationality"), F.month("ScheduledStart").alias("Month"),
         "Country", "IndividualPoints", "FinalPosition", "GridPosition", "PitstopCount", "FastestLapSpeed",
     )

@@ -389,6 +389,11 @@ def star_view(star: Star, fields: Sequence[str] | None = None, dedup: bool = Fal
     """
     names = list(STAR_DIMENSIONS) if fields is None else needed_dimensions(fields)
     out = star["fact_table"].withColumnRenamed("Status", "Status_x")
+    if fields is not None:
+        # The joins hash whole rows to spread those without a key, which would keep every column of the
+        # fact. One number takes the place of the columns not asked for, so that equal rows stay apart.
+        own = [c for c in out.columns if c in {*fields, *(STAR_DIMENSIONS[n][0] for n in names)}]
+        out = out.select(*own, F.xxhash64("DriverId", "FinalPosition", "GridPosition", "TotalLaps").alias("__fact"))
     # Drivers last: only they add text to every fact, which each later join would shuffle.
     for name in reversed(names):
         key = STAR_DIMENSIONS[name][0]

@@ -84,3 +84,11 @@ def test_entries_are_not_shuffled_for_their_results(spark, tiny_dir):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_reports_leave_out_what_they_do_not_show(spark, data_root):
+    star = W.read_star_feeds(spark, os.path.join(data_root, "sf0.001"))
+    plan = W.star_view(star, ["TeamName", "IndividualPoints"])._jdf.queryExecution().optimizedPlan().toString()
+    # The winner's time, a window over each race, is only for the race times.
+    assert "windowspecdefinition(RaceId" not in plan
+    assert "windowspecdefinition(RaceId" in star["fact_table"]._jdf.queryExecution().optimizedPlan().toString()
