@@ -169,7 +169,7 @@ def measure_values_unpivot(star: Star, team: str | None = None, season: str | No
     return measure_values(team_kpi(star, team, season), ["TeamName"], TEAM_MEASURES)
 
 
-_TEAM_VIEW_FIELDS = ["TeamName", "Description_y", "EndDate", "ScheduledStart", "Country", "IndividualPoints",
+_TEAM_VIEW_FIELDS = ["TeamName", "EndDate", "ScheduledStart", "Country", "IndividualPoints",
                      "FinalPosition", "GridPosition", "PitstopCount"]
 _DRIVER_VIEW_FIELDS = ["DriverName", "Nationality_x", "ScheduledStart", "Country", "IndividualPoints",
                        "FinalPosition", "GridPosition", "PitstopCount", "FastestLapSpeed"]
@@ -186,11 +186,12 @@ def _long(rows: DataFrame, report: str, owner: str, member, measures: Sequence[t
 def dashboard_team_view(star: Star, team: str | None = None, season: str | None = None) -> DataFrame:
     """One team-and-season selection driving the four team sheets, as one long table.
 
-    All four sheets are grouping sets of one aggregation over one star view, so the
-    fact is built and shuffled once. The by-year sheet ignores the season: it sums
+    All four sheets are grouping sets of one aggregation over one star view, whose (small)
+    result is checkpointed, so the fact is built and shuffled once. The by-year sheet ignores the season: it sums
     every row of the team, the others only the selected season's rows.
     """
-    base = _filter(star_view(star, _TEAM_VIEW_FIELDS), team).select(
+    fields = _TEAM_VIEW_FIELDS + (["Description_y"] if season is not None else [])
+    base = selected_view(star, fields, team).select(
         "TeamName", F.year("EndDate").alias("Year"), F.month("ScheduledStart").alias("Month"), "Country",
         "IndividualPoints", "FinalPosition", "GridPosition", "PitstopCount",
         (F.col("Description_y") == F.lit(season) if season is not None else F.lit(True)).alias("__sel"),
@@ -208,6 +209,8 @@ def dashboard_team_view(star: Star, team: str | None = None, season: str | None
         F.avg(F.when(sel, F.col("GridPosition"))).alias("avg_grid"),
         F.avg(F.when(sel, F.col("PitstopCount"))).alias("avg_pitstops"),
     )
+    checkpoint_root(agg.sparkSession)
+    agg = agg.checkpoint(eager=True)
     by_year = agg.filter(F.col("__gy") == 0)
     chosen = agg.filter(F.col("__n") > 0)
     months = chosen.filter(F.col("__gm") == 0)
