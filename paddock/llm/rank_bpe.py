@@ -1,10 +1,9 @@
-"""Byte-level BPE from a rank file, by recursive SQL queries inside each partition.
+"""Byte-level BPE from a rank file, for all new pieces of a block of texts at once.
 
-A split pattern cuts every text into pieces, and each piece that a worker has not met yet is
-encoded by one recursive DuckDB query over a table of (piece position, token). The query joins
-neighbouring tokens with the merge table, finds each piece's lowest rank, contracts the pairs
-that have it, leftmost first, and ends when no pair of any piece can merge. An aggregation
-ordered by position then gives the piece's ids and its bytes decoded from them. The
+A split pattern cuts every text into pieces, and the pieces that a worker has not met yet are
+encoded together, as one column of tokens that starts with their bytes. Each step finds every
+piece's lowest rank among its neighbouring tokens and contracts the pairs that have it, leftmost
+first; a piece leaves when no pair of it can merge. Its bytes are then decoded from its ids. The
 pieces' results, put together in text order, are those of the whole text.
 """
 
@@ -35,45 +34,14 @@ _RARE_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202
 #: White space and the text up to the next: the split pattern never joins text across such a cut.
 _CHUNK = re.compile(r"\s*\S+|\s+")
 
-MERGE_TABLE_SQL = """
-CREATE TABLE merges AS
-SELECT a.id AS l, b.id AS r, t.id AS merged
-FROM (SELECT id, hex, unnest(range(2, length(hex)::BIGINT, 2)) AS k FROM tokens) t
-JOIN tokens a ON a.hex = substr(t.hex, 1, k) JOIN tokens b ON b.hex = substr(t.hex, k + 1)
-"""
-
-#: Place = piece number * 2^32 + offset of the token's first byte in the piece.
-ENCODE_SQL = """
-WITH RECURSIVE steps AS (
-  SELECT (piece << 32) | k AS p, id, false AS done
-  FROM (SELECT piece, unnest(bytes) AS byte, unnest(range(len(bytes))) AS k FROM pieces) JOIN single_bytes USING (byte)
-  UNION ALL
-  (WITH pairs AS MATERIALIZED (
-     SELECT p, q, id, merged
-     FROM (SELECT p, id, lead(id) OVER (ORDER BY p) AS next, lead(p) OVER (ORDER BY p) AS q FROM steps WHERE NOT done)
-     LEFT JOIN merges ON l = id AND r = next AND p >> 32 = q >> 32),
-   best AS MATERIALIZED (SELECT p >> 32 AS piece, min(merged) AS merged FROM pairs WHERE merged IS NOT NULL GROUP BY 1),
-   -- Of pairs that overlap, as in a run of one token, every other one merges, from the left.
-   hits AS (
-     SELECT p, q, pairs.merged, row_number() OVER (ORDER BY p) AS n, lag(q) OVER (ORDER BY p) IS DISTINCT FROM p AS opens
-     FROM pairs SEMI JOIN best ON p >> 32 = piece AND pairs.merged = best.merged),
-   chosen AS MATERIALIZED (
-     SELECT p, q, merged FROM (SELECT *, max(CASE WHEN opens THEN n END) OVER (ORDER BY p ROWS UNBOUNDED PRECEDING) AS first FROM hits)
-     WHERE (n - first) % 2 = 0)
-   SELECT pairs.p, coalesce(chosen.merged, id), piece IS NULL
-   FROM pairs LEFT JOIN chosen ON pairs.p = chosen.p LEFT JOIN best ON pairs.p >> 32 = piece
-   WHERE pairs.p NOT IN (SELECT q FROM chosen))
-)
-SELECT p >> 32 AS piece, list(id ORDER BY p) AS ids, string_agg(hex, '' ORDER BY p) AS decoded
-FROM steps JOIN tokens USING (id) WHERE done GROUP BY 1 ORDER BY 1
-"""
+#: Stands for the rank of two tokens that do not merge.
+_NONE = 1 << 40
 
 
 class _PieceCoder:
     """One worker's merge table and the pieces it has encoded: their ids and decoded bytes."""
 
     def __init__(self, path: str):
-        import duckdb
         import regex
 
         with open(path, "rb") as f:
@@ -81,14 +49,15 @@ class _PieceCoder:
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.known: dict[str, tuple[bytes, bytes]] = {}
         self.held = 0
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "500MB", "temp_directory": ""})
-        # The right side of each join is the small one, whatever the sizes that the optimizer expects.
-        self.db.execute("SET disabled_optimizers = 'build_side_probe_side,join_order'")
-        tokens = pa.table({"id": pa.array(self.ranks.values(), pa.int32()), "hex": [t.hex() for t in self.ranks]})
-        self.db.register("given", tokens)
-        self.db.execute("CREATE TABLE tokens AS SELECT * FROM given")
-        self.db.execute(MERGE_TABLE_SQL)
-        self.db.execute("CREATE TABLE single_bytes AS SELECT ('0x' || hex)::UTINYINT AS byte, id FROM tokens WHERE length(hex) = 2")
+        self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
+        by_id = {rank: token for token, rank in self.ranks.items()}
+        self.tokens = pa.array([by_id.get(i) for i in range(max(by_id) + 1)], pa.binary())
+        merges = {
+            (self.ranks[t[:k]] << 32) + self.ranks[t[k:]]: rank
+            for t, rank in self.ranks.items() for k in range(1, len(t)) if t[:k] in self.ranks and t[k:] in self.ranks
+        }
+        self.pairs = np.array(sorted(merges), np.int64)
+        self.merged = np.array([merges[p] for p in self.pairs.tolist()], np.int64)
         self.beside = {t[i : i + 2] for t in self.ranks for i in range(len(t) - 1)}
 
     def _parts(self, piece: bytes) -> list[bytes]:
@@ -97,19 +66,47 @@ class _PieceCoder:
         cuts = [i for i in range(1, len(piece)) if piece[i - 1 : i + 1] not in self.beside]
         return [piece[a:b] for a, b in zip([0, *cuts], [*cuts, len(piece)])]
 
+    def _ranks(self, piece: np.ndarray, token: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """What each token at ``at`` and the next one merge to."""
+        after = np.minimum(at + 1, len(token) - 1)
+        pair = (token[at] << 32) + token[after]
+        place = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where((self.pairs[place] == pair) & (piece[at] == piece[after]) & (at < after), self.merged[place], _NONE)
+
     def _contract(self, parts: list[bytes]) -> dict[bytes, tuple[bytes, bytes]]:
-        offsets = np.cumsum([0, *map(len, parts)])
-        values = pa.array(np.frombuffer(b"".join(parts), np.uint8))
-        self.db.register(
-            "pieces",
-            pa.table({"piece": pa.array(range(len(parts)), pa.int64()), "bytes": pa.LargeListArray.from_arrays(offsets, values)}),
-        )
-        found = self.db.sql(ENCODE_SQL).to_arrow_table()
-        ids = found["ids"].combine_chunks()
-        ends, flat = ids.offsets.to_numpy().tolist(), ids.values.to_numpy().astype(np.int32)
+        token = self.byte_ids[np.frombuffer(b"".join(parts), np.uint8)]
+        piece = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
+        rank = self._ranks(piece, token, np.arange(len(token)))
+        done = []
+        while len(token):
+            firsts = np.flatnonzero(np.diff(piece, prepend=-1))
+            best = np.repeat(np.minimum.reduceat(rank, firsts), np.diff(firsts, append=len(piece)))
+            ready = best == _NONE
+            if ready.any():
+                done.append((piece[ready], token[ready]))
+                piece, token, rank, best = (x[~ready] for x in (piece, token, rank, best))
+            hits = np.flatnonzero(rank == best)
+            # Of pairs that overlap, as in a run of one token, every other one merges, from the left.
+            n = np.arange(len(hits))
+            opens = np.maximum.accumulate(np.where(np.diff(hits, prepend=-2) > 1, n, 0))
+            hits = hits[(n - opens) % 2 == 0]
+            token[hits] = rank[hits]
+            keep = np.ones(len(token), bool)
+            keep[hits + 1] = False
+            piece, token, rank = piece[keep], token[keep], rank[keep]
+            hits -= np.arange(len(hits))
+            changed = np.concatenate([hits, hits[hits > 0] - 1])
+            rank[changed] = self._ranks(piece, token, changed)
+        piece, token = (np.concatenate(x) for x in zip(*done))
+        order = np.argsort(piece, kind="stable")
+        ids = token[order].astype(np.int32)
+        ends = np.searchsorted(piece[order], np.arange(len(parts) + 1))
+        texts = self.tokens.take(pa.array(ids))
+        bytes_to = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset :][ends].tolist()
+        data, ends = texts.buffers()[2].to_pybytes(), ends.tolist()
         return {
-            parts[piece]: (flat[a:b].tobytes(), bytes.fromhex(text))
-            for piece, a, b, text in zip(found["piece"].to_pylist(), ends, ends[1:], found["decoded"].to_pylist())
+            part: (ids[a:b].tobytes(), data[c:d])
+            for part, a, b, c, d in zip(parts, ends, ends[1:], bytes_to, bytes_to[1:])
         }
 
     def learn(self, pieces: set[str]) -> None:
