@@ -25,6 +25,7 @@ Texts with equal sets count as one throughout. Sets and shingles are identified
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -65,18 +66,21 @@ def shingle_counts(docs: DataFrame, text: str, n: int, buckets: int = 1 << 22) -
                     whole[firsts[1:] - k] = False
                 np.add.at(table, _bucket(grams[whole[: len(grams)]], buckets), 1)
         segments = table.reshape(-1, _SEGMENT)
-        yield rows_of(np.flatnonzero(segments.any(axis=1)), segments)
+        yield from rows_of((i, segments[i]) for i in np.flatnonzero(segments.any(axis=1)).tolist())
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros((buckets // _SEGMENT, _SEGMENT), np.int64)
+        # Only the segments that come to this task take memory.
+        sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for segment, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                table[segment] += np.frombuffer(counts.as_buffer(), np.int32)
-        yield rows_of(np.flatnonzero(table.any(axis=1)), np.minimum(table, 2**31 - 1).astype(np.int32))
-
-    def rows_of(used: np.ndarray, segments: np.ndarray) -> pa.RecordBatch:
-        counts = pa.array([segments[i].tobytes() for i in used], pa.binary())
-        return pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), counts], ["segment", "counts"])
+                sums.setdefault(segment, np.zeros(_SEGMENT, np.int64))
+                sums[segment] += np.frombuffer(counts.as_buffer(), np.int32)
+        yield from rows_of((i, np.minimum(total, 2**31 - 1).astype(np.int32)) for i, total in sums.items())
+
+    def rows_of(segments: Iterator[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(segments, 256)):
+            counts = pa.array([c.tobytes() for _, c in some], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in some], pa.int64()), counts], ["segment", "counts"])
 
     schema = "segment long, counts binary"
     sums = docs.select(text).mapInArrow(count, schema).repartition("segment").mapInArrow(add, schema).toArrow()
