@@ -41,6 +41,7 @@ LEADERS = 4
 BITS = [f"bits{i}" for i in range(8)]
 #: Hash buckets of the table of shingle counts that a task sends in one row.
 _SEGMENT = 1024
+_CODEC = "zstd"
 
 
 def _bucket(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -48,6 +49,16 @@ def _bucket(hashes: np.ndarray, size: int) -> np.ndarray:
     return (hashes >> np.uint64(65 - int(size).bit_length())).astype(np.int64)
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """32-bit counts, compressed: most are small, so their bytes are sorted by rank first."""
+    return pa.compress(counts.astype(np.int32).view(np.uint8).reshape(-1, 4).T.tobytes(), _CODEC, asbytes=True)
+
+
+def _unpacked(packed: pa.Scalar) -> np.ndarray:
+    data = pa.decompress(packed.as_buffer(), 4 * _SEGMENT, _CODEC)
+    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view(np.int32).reshape(-1)
+
+
 def shingle_counts(docs: DataFrame, text: str, n: int, buckets: int = 1 << 22) -> np.ndarray:
     """How many shingles of all texts fall into each of ``buckets`` (a power of two) hash buckets.
 
@@ -74,19 +85,19 @@ def shingle_counts(docs: DataFrame, text: str, n: int, buckets: int = 1 << 22) -
         for batch in batches:
             for segment, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
                 sums.setdefault(segment, np.zeros(_SEGMENT, np.int64))
-                sums[segment] += np.frombuffer(counts.as_buffer(), np.int32)
-        yield from rows_of((i, np.minimum(total, 2**31 - 1).astype(np.int32)) for i, total in sums.items())
+                sums[segment] += _unpacked(counts)
+        yield from rows_of((i, np.minimum(total, 2**31 - 1)) for i, total in sums.items())
 
     def rows_of(segments: Iterator[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         while some := list(islice(segments, 256)):
-            counts = pa.array([c.tobytes() for _, c in some], pa.binary())
+            counts = pa.array([_packed(c) for _, c in some], pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in some], pa.int64()), counts], ["segment", "counts"])
 
     schema = "segment long, counts binary"
     sums = docs.select(text).mapInArrow(count, schema).repartition("segment").mapInArrow(add, schema).toArrow()
     table = np.zeros((buckets // _SEGMENT, _SEGMENT), np.int32)
     for segment, counts in zip(sums["segment"].to_pylist(), sums["counts"]):
-        table[segment] = np.frombuffer(counts.as_buffer(), np.int32)
+        table[segment] = _unpacked(counts)
     return table.reshape(-1)
 
 
@@ -198,7 +209,11 @@ def _shingles_of(docs: DataFrame, wanted: DataFrame, members: DataFrame, id_col:
     texts = docs.join(small_side(one.select(id_col)), id_col, "left_semi").select(text)
     sets = texts.mapInArrow(emit, "set_id long, shingles binary")
     # An id that stands for several texts brings sets nobody asked for, or one set twice.
-    return sets.join(small_side(one.select("set_id")), "set_id", "left_semi").dropDuplicates(["set_id"])
+    sets = sets.join(small_side(one.select("set_id")), "set_id", "left_semi")
+    sets = written(sets.withColumn("row", F.monotonically_increasing_id()), "ngram-shingles")
+    # Only ids are shuffled to find the repeated ones; sets are wide.
+    again = sets.selectExpr("row", "min(row) over (partition by set_id) as first").filter("row > first").select("row")
+    return sets.join(small_side(written(again, "ngram-again")), "row", "left_anti").drop("row")
 
 
 def near_duplicate_groups(
@@ -229,7 +244,8 @@ def _named_sets(docs: DataFrame, summary: DataFrame, id_col: str, text: str, n:
 
     counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, text, n))
     has_id = docs.filter(F.col(id_col).isNotNull())
-    prefixes = _prefixes(has_id, text, n, percent, counts)
+    # Dealt out before the window, whose ordering columns would otherwise be shuffled too.
+    prefixes = _prefixes(has_id, text, n, percent, counts).repartition("shingle")
     by_shingle = "over (partition by shingle)"
     shared = written(
         prefixes.selectExpr(
@@ -309,10 +325,12 @@ def _links(
     first = members.select(F.col("set_id").alias("a"), "size", *BITS)
     second = members.select(F.col("set_id").alias("b"), *(F.col(c).alias(f"other_{c}") for c in ["size", *BITS]))
     pairs = pairs.join(first, "a").join(second, "b").filter(_sketches_allow(percent)).select("a", "b")
-    pairs = written(pairs, "ngram-pairs")
-    ends = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct()
-    sets = written(_shingles_of(docs, ends, members, id_col, text, n), "ngram-shingles")
-    return written(_verified(pairs, sets, percent), "ngram-links")
+    # The sets are needed for these links only, and are the largest table.
+    with intermediates():
+        pairs = written(pairs, "ngram-pairs")
+        ends = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct()
+        sets = _shingles_of(docs, ends, members, id_col, text, n)
+        return written(_verified(pairs, sets, percent), "ngram-links", keep=True)
 
 
 def one_per_group(docs: DataFrame, id_col: str = "doc_id", text: str = "text", n: int = 5, percent: int = 80) -> DataFrame:

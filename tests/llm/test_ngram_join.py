@@ -3,6 +3,8 @@
 import itertools
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from paddock.llm import ngram_join
@@ -66,3 +68,11 @@ def test_shingle_counts_add_up_over_tasks(spark):
     texts = [("a b c",), ("b c a b c",), (None,), ("",), ("a b",)] * 7
     counts = shingle_counts(spark.createDataFrame(texts, "text string").repartition(5), "text", 2, 4096)
     assert sorted(counts[counts > 0].tolist()) == [7, 21, 21]
+
+
+def test_counts_of_a_task_take_less_than_a_byte_each():
+    counts = np.arange(1024, dtype=np.int32) % 3
+    counts[5] = 2**31 - 1
+    packed = ngram_join._packed(counts)
+    assert len(packed) < len(counts)
+    assert ngram_join._unpacked(pa.scalar(packed)).tolist() == counts.tolist()
