@@ -23,6 +23,8 @@ from paddock.llm.words import ngram_hashes, span_hashes, text_blocks, word_spans
 CHUNK_WORDS = 128
 #: Bytes of text whose chunks a task remembers.
 MEMORY_BYTES = 16 << 20
+#: Bytes of text encoded at once. The tokenizer needs some hundred times as much until it is done.
+BLOCK_BYTES = 1 << 17
 
 
 class _ChunkCoder:
@@ -48,7 +50,8 @@ class _ChunkCoder:
             ids = self._ids(new)
             decoded = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
             for text, i, back in zip(new, ids, decoded):
-                self.chunks[text] = np.array(i, np.int32), back
+                # Most chunks decode to themselves and are held once.
+                self.chunks[text] = np.array(i, np.int32), text if back == text else back
                 self.held += len(text)
 
     def learn_joints(self, joints: set[tuple[str, str]]) -> None:
@@ -109,7 +112,7 @@ def encode_documents(docs: DataFrame, id_col: str = "doc_id", text: str = "text"
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _ChunkCoder(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
         for batch in batches:
-            for row, data, offsets in text_blocks(batch.column(1)):
+            for row, data, offsets in text_blocks(batch.column(1), BLOCK_BYTES):
                 texts = _cut(data, offsets)
                 coder.learn_joints({(x[1], y[2]) for t in texts for x, y in zip(t, t[1:])})
                 parts = [_joined(t, coder) for t in texts]

@@ -21,6 +21,13 @@ def test_bpe_equals_whole_text_encoding(documents, sentence):
         assert got[i].decoded == whole.decode(ids, skip_special_tokens=False) == (text or "")
 
 
+def test_bpe_holds_a_chunk_and_its_decoded_text_once():
+    coder = bpe._ChunkCoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    chunk = "river stone lamp"
+    coder.learn({chunk})
+    assert coder.chunks[chunk][1] is chunk
+
+
 def test_recurring_lines_go_and_copies_stay(documents, sentence):
     rows = [(i, f"{sentence(i)}\nPage 1{i} of 99\nAll about lamps\n{sentence(i + 500)}") for i in range(25)]
     copy = "\n".join(sentence(900 + k, 12) for k in range(6))
