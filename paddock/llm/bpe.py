@@ -23,7 +23,7 @@ from paddock.llm.words import ngram_hashes, span_hashes, text_blocks, word_spans
 CHUNK_WORDS = 128
 #: Bytes of text whose chunks a task remembers.
 MEMORY_BYTES = 16 << 20
-#: Bytes of text encoded at once. The tokenizer needs some hundred times as much until it is done.
+#: Bytes of text encoded at once; the tokenizer takes many times as much memory until it is done.
 BLOCK_BYTES = 1 << 17
 
 
