@@ -3,8 +3,8 @@
 A split pattern cuts every text into pieces, and the pieces that a worker has not met yet are
 encoded together, as one column of tokens that starts with their bytes. Each step finds every
 piece's lowest rank among its neighbouring tokens and contracts the pairs that have it, leftmost
-first; a piece leaves when no pair of it can merge. Its bytes are then decoded from its ids. The
-pieces' results, put together in text order, are those of the whole text.
+first; a piece leaves when no pair of it can merge. The pieces' ids, put together in text order,
+are those of the whole text, and the bytes of all texts of a block are decoded from them at once.
 """
 
 from __future__ import annotations
@@ -29,25 +29,40 @@ MEMORY_CHARS = 4_000_000
 #: Longer pieces are first cut where two bytes never stand together inside a token.
 LONG_PIECE = 1000
 
-#: White space other than plain blanks, tabs and line ends, or counted as such by some libraries only.
-_RARE_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-#: White space and the text up to the next: the split pattern never joins text across such a cut.
-_CHUNK = re.compile(r"\s*\S+|\s+")
+_BEYOND_16_BITS = re.compile("[\U00010000-\U0010ffff]")
 
 #: Stands for the rank of two tokens that do not merge.
 _NONE = 1 << 40
 
 
+def _short_split() -> re.Pattern:
+    """The split pattern for texts of 16-bit characters, with its classes spelled out.
+
+    The standard library then splits such texts several times faster than a library that knows the classes by name.
+    """
+    import regex
+
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)]))
+    letters, numbers, spaces = (
+        "".join(f"\\u{ord(run[0]):04x}-\\u{ord(run[-1]):04x}" for run in regex.findall(f"{kind}+", every))
+        for kind in (r"\p{L}", r"\p{N}", r"\s")
+    )
+    pattern = SPLIT_PATTERN.replace(r"[^\s\p{L}\p{N}]", f"[^{spaces}{letters}{numbers}]")
+    for kind, members in ((r"\p{L}", letters), (r"\p{N}", numbers), (r"\s", spaces), (r"\S", f"^{spaces}")):
+        pattern = pattern.replace(kind, f"[{members}]")
+    return re.compile(pattern)
+
+
 class _PieceCoder:
-    """One worker's merge table and the pieces it has encoded: their ids and decoded bytes."""
+    """One worker's merge table and the ids of the pieces it has encoded."""
 
     def __init__(self, path: str):
         import regex
 
         with open(path, "rb") as f:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, f))}
-        self.split = regex.compile(SPLIT_PATTERN).findall
-        self.known: dict[str, tuple[bytes, bytes]] = {}
+        self.split, self.short_split = regex.compile(SPLIT_PATTERN).findall, _short_split().findall
+        self.known: dict[str, bytes] = {}
         self.held = 0
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
         by_id = {rank: token for token, rank in self.ranks.items()}
@@ -73,7 +88,7 @@ class _PieceCoder:
         place = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         return np.where((self.pairs[place] == pair) & (piece[at] == piece[after]) & (at < after), self.merged[place], _NONE)
 
-    def _contract(self, parts: list[bytes]) -> dict[bytes, tuple[bytes, bytes]]:
+    def _contract(self, parts: list[bytes]) -> dict[bytes, bytes]:
         token = self.byte_ids[np.frombuffer(b"".join(parts), np.uint8)]
         piece = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
         rank = self._ranks(piece, token, np.arange(len(token)))
@@ -99,39 +114,32 @@ class _PieceCoder:
             rank[changed] = self._ranks(piece, token, changed)
         piece, token = (np.concatenate(x) for x in zip(*done))
         order = np.argsort(piece, kind="stable")
-        ids = token[order].astype(np.int32)
-        ends = np.searchsorted(piece[order], np.arange(len(parts) + 1))
-        texts = self.tokens.take(pa.array(ids))
-        bytes_to = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset :][ends].tolist()
-        data, ends = texts.buffers()[2].to_pybytes(), ends.tolist()
-        return {
-            part: (ids[a:b].tobytes(), data[c:d])
-            for part, a, b, c, d in zip(parts, ends, ends[1:], bytes_to, bytes_to[1:])
-        }
+        ids = token[order].astype(np.int32).tobytes()
+        ends = (4 * np.searchsorted(piece[order], np.arange(len(parts) + 1))).tolist()
+        return {part: ids[a:b] for part, a, b in zip(parts, ends, ends[1:])}
 
     def learn(self, pieces: set[str]) -> None:
-        """Encode the pieces not met before; one that is a token itself needs no contraction."""
-        new = {p: p.encode() for p in pieces if p not in self.known}
+        """Encode new pieces; one that is a token itself needs no contraction."""
+        new = {p: p.encode() for p in pieces}
         parts = {p: self._parts(raw) for p, raw in new.items() if raw not in self.ranks}
         coded = self._contract(list({part for cut in parts.values() for part in cut})) if parts else {}
         for piece, raw in new.items():
-            if piece in parts:
-                found = [coded[part] for part in parts[piece]]
-                self.known[piece] = b"".join(ids for ids, _ in found), b"".join(text for _, text in found)
-            else:
-                self.known[piece] = np.int32(self.ranks[raw]).tobytes(), raw
-            self.held += len(piece)
-
-    def encode(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
-        """Per text its ids as 32-bit integers and its decoded bytes."""
+            self.known[piece] = b"".join([coded[part] for part in parts[piece]]) if piece in parts else np.int32(self.ranks[raw]).tobytes()
+        self.held += sum(map(len, pieces))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Per text its ids as 32-bit integers."""
         if self.held > MEMORY_CHARS:
             self.known, self.held = {}, 0
-        cut = [self.split(t) if _RARE_SPACE.search(t) else _CHUNK.findall(t) for t in texts]
-        chunks = {c: self.split(c) for c in {c for chunks in cut for c in chunks}}
-        self.learn({p for pieces in chunks.values() for p in pieces})
-        ids = {c: b"".join([self.known[p][0] for p in pieces]) for c, pieces in chunks.items()}
-        decoded = {c: b"".join([self.known[p][1] for p in pieces]) for c, pieces in chunks.items()}
-        return [(b"".join([ids[c] for c in chunks]), b"".join([decoded[c] for c in chunks])) for chunks in cut]
+        cut = [(self.split if _BEYOND_16_BITS.search(t) else self.short_split)(t) for t in texts]
+        self.learn(set().union(*cut).difference(self.known))
+        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+
+    def decode(self, ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """The bytes of every text, whose ids end at ``ends`` (0 first)."""
+        tokens = self.tokens.take(pa.array(ids))
+        _, offsets, data = tokens.buffers()
+        return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(np.frombuffer(offsets, np.int32)[ends]), data])
 
 
 _coders: dict[str, _PieceCoder] = {}
@@ -154,13 +162,13 @@ def encode_by_ranks(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
             for row, _, offsets in text_blocks(batch.column(1), BLOCK_BYTES):
                 count = len(offsets) - 1
                 coded = _coders[path].encode([t or "" for t in batch.column(1).slice(row, count).to_pylist()])
-                ids = np.frombuffer(b"".join([i for i, _ in coded]), np.int32)
-                ends = np.cumsum([0, *[len(i) // 4 for i, _ in coded]])
+                ids = np.frombuffer(b"".join(coded), np.int32)
+                ends = np.cumsum([0, *[len(i) // 4 for i in coded]])
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(row, count),
                         pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)),
-                        pa.array([text for _, text in coded], pa.binary()),
+                        _coders[path].decode(ids, ends),
                     ],
                     ["doc_id", "token_ids", "decoded"],
                 )

@@ -3,9 +3,10 @@
 import base64
 import os
 
+import regex
 import tiktoken
 
-from paddock.llm.rank_bpe import SPLIT_PATTERN, encode_by_ranks
+from paddock.llm.rank_bpe import SPLIT_PATTERN, _short_split, encode_by_ranks
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
@@ -33,5 +34,11 @@ def test_equals_the_library(spark, data_root):
         assert bytes(r.decoded) == text.encode()
 
 
+def test_classes_spelled_out_split_alike():
+    every = [chr(i) for i in range(0x10000) if not 0xD800 <= i < 0xE000]
+    text = "".join(f"a{c}1{c}{c} {c}'s.{c}  " for c in every)
+    assert _short_split().findall(text) == regex.findall(SPLIT_PATTERN, text)
+
+
 def test_no_rows(spark, documents):
     assert encode_by_ranks(documents([])).count() == 0
